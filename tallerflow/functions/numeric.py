@@ -33,10 +33,16 @@ def ieee_div(a, b) -> Column:
             .otherwise(F.lit(float("-inf"))))
 
 
-def parse_decimal(c) -> Column:
-    """Text -> double when, after trimming, it is wholly a decimal number."""
-    s = F.regexp_replace(_col(c).cast("string"), r"(?U)^\s+|\s+$", "")
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+def decimal_sql(x: str) -> str:
+    """SQL: text -> double when, after trimming, it is wholly a decimal number."""
+    s = f"regexp_replace(CAST({x} AS STRING), '(?U)^\\\\s+|\\\\s+$', '')"
+    pattern = DECIMAL_PATTERN.replace("\\", "\\\\")
+    return f"CASE WHEN {s} RLIKE '{pattern}' THEN try_cast({s} AS DOUBLE) END"
+
+
+def parse_decimal(name: str) -> Column:
+    """Text column -> double when, after trimming, it is wholly a decimal number."""
+    return F.expr(decimal_sql("`" + name + "`"))
 
 
 def is_finite(c) -> Column:

@@ -2,10 +2,13 @@
 
 ``canonical_text`` gives the upper-case ASCII form used for every category and
 free-text comparison; ``nested_text`` is the lighter form used inside nested
-part and supply lists (accents kept).  Both are pure Spark SQL expressions;
+part and supply lists (accents kept).  Both are Spark SQL expressions.
 Unicode compatibility decomposition (NFKD) comes from the ICU library that
-ships with Spark, called through ``reflect`` only for values that contain
-non-ASCII characters.
+ships with Spark, called through the built-in ``reflect`` function, so no
+value ever leaves the JVM.
+
+The ``*_sql`` builders take a SQL expression and return SQL text; the Column
+helpers take a column name.
 """
 
 from __future__ import annotations
@@ -15,102 +18,110 @@ from pyspark.sql import functions as F
 
 from tallerflow.columns import MISSING, PLAN_FAMILIES, PLAN_PASSTHROUGH
 
-# Unicode-aware white space (NBSP, ideographic space, ...), as Python's str.split.
-_WS_RUN = r"(?U)\s+"
-_OUTER_WS = r"(?U)^\s+|\s+$"
+
+def q(name: str) -> str:
+    """Quote a column name for use inside SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def lit_sql(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip_unicode(c) -> Column:
+def strip_sql(x: str) -> str:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return f"regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', '')"
+
+
+def nfkd_sql(x: str) -> str:
+    """NFKD of a string (null -> empty string)."""
+    return f"reflect('com.ibm.icu.text.Normalizer', 'decompose', coalesce({x}, ''), true)"
+
+
+def canonical_sql(x: str) -> str:
+    """null -> MISSING; NFKD and drop non-ASCII; upper-case; every run of
+    characters other than A-Z, 0-9, '+' and space -> one space (line breaks
+    included); collapse spaces; trim; empty -> MISSING."""
+    s = f"regexp_replace({nfkd_sql(x)}, '[^\\\\x00-\\\\x7F]', '')"
+    s = f"regexp_replace(upper({s}), '[^A-Z0-9+ ]+', ' ')"
+    s = f"trim(regexp_replace({s}, ' {{2,}}', ' '))"
+    return f"coalesce(nullif({s}, ''), '{MISSING}')"
+
 
+def nested_text_sql(x: str) -> str:
+    """null -> ''; white-space runs (line breaks included) -> one space; trim; upper-case."""
+    return f"upper(trim(regexp_replace(coalesce({x}, ''), '(?U)\\\\s+', ' ')))"
 
-def _reflect_decompose(c: Column) -> Column:
-    return F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
-                           F.lit("decompose"), F.coalesce(c, F.lit("")), F.lit(True))
 
+def blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR {strip_sql(x)} = '')"
 
-def canonical_text(c) -> Column:
-    """Canonical upper-case ASCII form of a text value.
 
-    null -> MISSING; CR/LF -> space; NFKD and drop non-ASCII; upper-case;
-    every run of characters other than A-Z, 0-9, '+' and space -> one space;
-    collapse spaces; trim; empty -> MISSING.
-    """
-    c = _col(c)
-    s = F.regexp_replace(c, r"[\r\n]", " ")
-    s = F.when(s.rlike(r"[^\x00-\x7F]"), _reflect_decompose(s)).otherwise(s)
-    s = F.regexp_replace(s, r"[^\x00-\x7F]", "")
-    s = F.upper(s)
-    s = F.regexp_replace(s, r"[^A-Z0-9+ ]+", " ")
-    s = F.trim(F.regexp_replace(s, r" {2,}", " "))
-    return F.when(c.isNull() | (s == ""), F.lit(MISSING)).otherwise(s)
+def canonical_text(name: str) -> Column:
+    """Canonical upper-case ASCII form of a text column (see ``canonical_sql``)."""
+    return F.expr(canonical_sql(q(name)))
 
 
-def nested_text(c) -> Column:
-    """Light normalisation of a nested list value: null -> '', white-space
-    runs (line breaks included) -> one space, trim, upper-case; accents kept."""
-    c = _col(c)
-    s = F.regexp_replace(F.coalesce(c, F.lit("")), _WS_RUN, " ")
-    return F.upper(F.trim(s))
+def nested_text(name: str) -> Column:
+    return F.expr(nested_text_sql(q(name)))
 
 
-def is_blank(c) -> Column:
+def strip_unicode(name: str) -> Column:
+    return F.expr(strip_sql(q(name)))
+
+
+def is_blank(name: str) -> Column:
     """True for null or for text that is empty after trimming white space."""
-    c = _col(c)
-    return c.isNull() | (strip_unicode(c) == "")
+    return F.expr(blank_sql(q(name)))
 
 
-def plan_text(executed, scheduled) -> Column:
+def plan_text(executed: str | None, scheduled: str | None) -> Column:
     """The executed plan text unless it is null or blank, else the scheduled one."""
-    return F.when(is_blank(executed), _col(scheduled)).otherwise(_col(executed))
+    ex = q(executed) if executed else "CAST(NULL AS STRING)"
+    sc = q(scheduled) if scheduled else "CAST(NULL AS STRING)"
+    return F.expr(f"CASE WHEN {blank_sql(ex)} THEN {sc} ELSE {ex} END")
 
 
-_KM_TOKEN = r"(\d{4,6}KM)"
+_KM = "'(\\\\d{4,6}KM)'"
+_PASS = ", ".join(lit_sql(v) for v in PLAN_PASSTHROUGH)
 
 
-def plan_family(canonical) -> Column:
-    """Vehicle family of a canonical plan text (MISSING and VARIOS pass)."""
-    n = _col(canonical)
-    km = F.regexp_extract(n, _KM_TOKEN, 1)
-    tokens = F.split(n, " ")
-    out = F.when(n.isin(*PLAN_PASSTHROUGH), n)
-    for label in PLAN_FAMILIES:
-        out = out.when(n.contains(label), F.lit(label))
-    out = out.when(km != "", km)
-    out = out.when(F.size(tokens) > 1, F.element_at(tokens, 2))
-    return out.otherwise(n)
+def plan_family(canonical_name: str) -> Column:
+    """Vehicle family of a canonical plan text: MISSING/VARIOS pass; first
+    family label contained; else 4-6 digits + KM; else the second token; else
+    the text."""
+    n = q(canonical_name)
+    labels = " ".join(f"WHEN contains({n}, {lit_sql(v)}) THEN {lit_sql(v)}" for v in PLAN_FAMILIES)
+    return F.expr(
+        f"CASE WHEN {n} IN ({_PASS}) THEN {n} {labels} "
+        f"WHEN regexp_extract({n}, {_KM}, 1) <> '' THEN regexp_extract({n}, {_KM}, 1) "
+        f"WHEN size(split({n}, ' ')) > 1 THEN split({n}, ' ')[1] ELSE {n} END")
 
 
-def plan_stage(canonical) -> Column:
+def plan_stage(canonical_name: str) -> Column:
     """Plan stage of a canonical plan text: SMn[+SARTn], SARTn, nnnnKM, S or GENERAL."""
-    n = _col(canonical)
-    sm = F.regexp_extract(n, r"(SM\d(?:\+SART\d+)?)", 1)
-    sart = F.regexp_extract(n, r"(SART\d+)", 1)
-    km = F.regexp_extract(n, _KM_TOKEN, 1)
-    return (F.when(n.isin(*PLAN_PASSTHROUGH), n)
-            .when(sm != "", sm)
-            .when(sart != "", sart)
-            .when(km != "", km)
-            .when(n.endswith(" S"), F.lit("S"))
-            .otherwise(F.lit("GENERAL")))
-
-
-def keyword_flag(canonical, substrings: list[str]) -> Column:
+    n = q(canonical_name)
+    sm = f"regexp_extract({n}, '(SM\\\\d(?:\\\\+SART\\\\d+)?)', 1)"
+    sart = f"regexp_extract({n}, '(SART\\\\d+)', 1)"
+    km = f"regexp_extract({n}, {_KM}, 1)"
+    return F.expr(
+        f"CASE WHEN {n} IN ({_PASS}) THEN {n} WHEN {sm} <> '' THEN {sm} "
+        f"WHEN {sart} <> '' THEN {sart} WHEN {km} <> '' THEN {km} "
+        f"WHEN endswith({n}, ' S') THEN 'S' ELSE 'GENERAL' END")
+
+
+def keyword_flag(canonical_name: str, substrings: list[str]) -> Column:
     """1 if the canonical text contains any of the substrings, else 0."""
-    n = F.coalesce(_col(canonical), F.lit(MISSING))
-    cond = None
-    for sub in substrings:
-        hit = n.contains(sub)
-        cond = hit if cond is None else (cond | hit)
-    return cond.cast("int")
+    n = f"coalesce({q(canonical_name)}, '{MISSING}')"
+    cond = " OR ".join(f"contains({n}, {lit_sql(s)})" for s in substrings)
+    return F.expr(f"CAST(({cond}) AS INT)")
 
 
-def pipe_tokens(c) -> Column:
+def pipe_tokens_sql(x: str) -> str:
     """Split ' | '-joined text into canonical tokens, dropping MISSING ones."""
-    parts = F.split(F.coalesce(_col(c), F.lit("")), r"\|")
-    return F.filter(F.transform(parts, lambda t: canonical_text(t)), lambda t: t != MISSING)
+    return (f"filter(transform(split(coalesce({x}, ''), '\\\\|'), t -> {canonical_sql('t')}), "
+            f"t -> t <> '{MISSING}')")
+
+
+def pipe_tokens(name: str) -> Column:
+    return F.expr(pipe_tokens_sql(q(name)))

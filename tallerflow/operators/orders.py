@@ -93,13 +93,13 @@ def add_clean_text(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
 
 def add_plan_norms(df: DataFrame) -> DataFrame:
     """pauta_modelo_norm and pauta_programa_norm from the plan text."""
-    executed = F.col("pauta_ejecutada") if "pauta_ejecutada" in df.columns else F.lit(None)
-    scheduled = F.col("pauta_proyectada") if "pauta_proyectada" in df.columns else F.lit(None)
-    n = canonical_text(plan_text(executed, scheduled).cast("string"))
-    return (df.withColumn("_plan_norm", n)
-              .withColumn("pauta_modelo_norm", plan_family("_plan_norm"))
-              .withColumn("pauta_programa_norm", plan_stage("_plan_norm"))
-              .drop("_plan_norm"))
+    executed = "pauta_ejecutada" if "pauta_ejecutada" in df.columns else None
+    scheduled = "pauta_proyectada" if "pauta_proyectada" in df.columns else None
+    out = df.withColumn("_plan_src", plan_text(executed, scheduled))
+    out = out.withColumn("_plan_norm", canonical_text("_plan_src"))
+    return (out.withColumn("pauta_modelo_norm", plan_family("_plan_norm"))
+               .withColumn("pauta_programa_norm", plan_stage("_plan_norm"))
+               .drop("_plan_src", "_plan_norm"))
 
 
 def add_categories(df: DataFrame, ranking_rows: DataFrame | None = None,
@@ -122,18 +122,19 @@ def add_categories(df: DataFrame, ranking_rows: DataFrame | None = None,
     spec = {f"{c}_norm": k for c, k in fields.items()}
     spec["pauta_modelo_norm"] = PLAN_TOP_K
     spec["pauta_programa_norm"] = PLAN_TOP_K
-    kept = kept_values_map(rank_src, spec, ROW_ORDER)
+    # Bind the subquery once; every grouped column reads its own entry.
+    out = out.withColumn("_kept", kept_values_map(rank_src, spec, ROW_ORDER))
+    kept = F.col("_kept")
     grouped = {f"{c}_grouped": group_rare(F.col(f"{c}_norm"), kept[f"{c}_norm"]) for c in fields}
     grouped["pauta_modelo_grouped"] = group_rare(F.col("pauta_modelo_norm"), kept["pauta_modelo_norm"])
     grouped["pauta_programa_grouped"] = group_rare(F.col("pauta_programa_norm"),
                                                    kept["pauta_programa_norm"])
-    return out.withColumns(grouped)
+    return out.withColumns(grouped).drop("_kept")
 
 
 def add_keywords(df: DataFrame, source: str = "repuestos_descripcion_texto") -> DataFrame:
     """keyword_* flags over the canonical part-description text, and their sum."""
-    canon = canonical_text(F.col(source))
-    out = df.withColumn("_kw_src", canon)
+    out = df.withColumn("_kw_src", canonical_text(source))
     out = out.withColumns({name: keyword_flag("_kw_src", subs) for name, subs in KEYWORD_GROUPS.items()})
     total = sum((F.col(k) for k in KEYWORD_GROUPS), F.lit(0))
     return out.withColumn("num_keywords_tecnicos", total.cast("int")).drop("_kw_src")
