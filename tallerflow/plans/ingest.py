@@ -56,12 +56,13 @@ def start_state(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "placa_patente", "estado", F.lit(1).alias("_rank"))))
     first = rows.groupBy("firebase_id").agg(F.min_by(F.struct("source", "placa_patente", "estado"),
                                                      F.col("_rank")).alias("s"))
-    return first.select("firebase_id", "s.*")
+    return first.select("firebase_id", "s.*", F.lit(False).alias("deleted"))
 
 
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the latest change per id to the state: deletions remove the id,
     other changes replace source, plate and estado."""
+    state = state.drop("deleted")
     j = state.alias("s").join(changes.alias("c"), "firebase_id", "full")
     changed = F.col("c.line_id").isNotNull()
     out = j.select("firebase_id",
@@ -76,3 +77,27 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
 def upsert_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current order state after applying the dump lines to the order tables."""
     return merge_changes(start_state(spark, data_dir), order_changes(dump_lines(spark, data_dir)))
+
+
+def merge_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge for a kept state that remembers its winning line: a change applies
+    only when it is later (received_at, line_id) than the row's last line.
+    Deleted ids stay in the state as tombstones so later replays stay idempotent."""
+    s = state.alias("s")
+    c = changes.alias("c")
+    j = s.join(c, "firebase_id", "full")
+    newer = F.col("c.line_id").isNotNull() & (
+        F.col("s.last_line_id").isNull()
+        | (F.struct(F.col("c.received_at"), F.col("c.line_id"))
+           > F.struct(F.col("s.last_received_at"), F.col("s.last_line_id"))))
+    def pick(a: str, b: str):
+        return F.when(newer, F.col(a)).otherwise(F.col(b))
+
+    return j.select("firebase_id",
+                    pick("c.source", "s.source").alias("source"),
+                    pick("c.placa_patente", "s.placa_patente").alias("placa_patente"),
+                    pick("c.estado", "s.estado").alias("estado"),
+                    pick("c.line_id", "s.last_line_id").alias("last_line_id"),
+                    pick("c.received_at", "s.last_received_at").alias("last_received_at"),
+                    F.when(newer, F.col("c.deleted")).otherwise(F.coalesce(F.col("s.deleted"), F.lit(False)))
+                    .alias("deleted"))

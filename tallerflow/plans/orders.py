@@ -9,7 +9,7 @@ from tallerflow.columns import CLEAN_TEXT_FIELDS, DEFAULT_COMPANY, KEYWORDS, TIM
 from tallerflow.functions.nested import list_summary, parts_summary
 from tallerflow.operators.orders import (add_categories, add_clean_text, add_durations, add_keywords,
                                          add_list_summaries, add_plan_norms, add_timestamps)
-from tallerflow.plans.common import order_union
+from tallerflow.plans.common import base_orders, order_union
 
 ID_COLS = ["firebase_id", "tipo_revision"]
 
@@ -87,3 +87,14 @@ __all__ = [
     "category_grouping", "plan_family_stage", "keyword_flags", "part_list_summary",
     "simple_list_summary", "add_list_summaries", "add_plan_norms",
 ]
+
+
+BASE_TABLE_COLUMNS = ["firebase_id", "tipo_revision", "empresa_id", "placa_patente", "fecha_evento",
+                      "duracion_ot_horas", "repuestos_count", "repuestos_cantidad_total",
+                      "causa_origen_grouped", "sistema_componente_grouped", "taller_planta_grouped",
+                      "pauta_modelo_norm", "num_keywords_tecnicos"]
+
+
+def build_base_table(spark: SparkSession, data_dir: str, empresa_id: str = DEFAULT_COMPANY) -> DataFrame:
+    """Executed orders of both sources, enriched; categories ranked over all non-deleted orders."""
+    return base_orders(spark, data_dir, empresa_id).select(*BASE_TABLE_COLUMNS)

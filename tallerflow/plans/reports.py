@@ -14,6 +14,7 @@ from tallerflow.operators.stats import equal_width_histogram, exact_quantiles
 from tallerflow.plans.common import base_orders, order_union
 from tallerflow.plans.events import build_event_table
 from tallerflow.plans.features import build_feature_table, full_feature_table
+from tallerflow.session import checkpoint_dir
 from tallerflow.sources.tables import ROW_ORDER, read_orders, read_table
 
 
@@ -221,8 +222,12 @@ QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 def fleet_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet summary as a long (metric, value) table: counts, per-bus load, gap quantiles."""
-    orders = base_orders(spark, data_dir).filter(F.col(PLATE).isNotNull())
-    ev = build_event_table(spark, data_dir)
+    checkpoint_dir(spark)
+    # The narrow inputs are checkpointed once: every statistic below is a
+    # small job over them instead of a rerun of the whole pipeline.
+    orders = (base_orders(spark, data_dir).filter(F.col(PLATE).isNotNull())
+              .select(PLATE, EVENT_TIME).checkpoint(eager=True))
+    ev = build_event_table(spark, data_dir).select(PLATE, "dias_desde_correctivo_anterior").checkpoint(eager=True)
     gaps = ev.filter(F.col("dias_desde_correctivo_anterior").isNotNull())
     per_bus_orders = orders.groupBy(PLATE).agg(F.count(F.lit(1)).alias("n"))
     per_bus_events = ev.groupBy(PLATE).agg(F.count(F.lit(1)).alias("n"))
