@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallerflow.columns import CORRECTIVE, EVENT_TIME, KIND, PLATE
 from tallerflow.functions.privacy import pseudonym
 from tallerflow.operators.events import add_token_sets, corrective_rows, form_events
+from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.common import base_orders
 from tallerflow.sources.tables import read_orders
 
@@ -108,3 +109,40 @@ def plate_pseudonyms(spark: SparkSession, data_dir: str, salt: str = "") -> Data
     prev, corr = read_orders(spark, data_dir)
     plates = prev.select(PLATE).union(corr.select(PLATE)).filter(F.col(PLATE).isNotNull()).distinct()
     return plates.select(PLATE, pseudonym(PLATE, salt).alias("pseudonym"))
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+BUILD_EVENT_TABLE_SQL = f"""
+SELECT placa_patente, fecha_evento, causa_origen, sistema_componente, taller_planta,
+       dias_desde_correctivo_anterior, filas_correctivo_evento, repuestos_count_evento,
+       repuestos_cantidad_total_evento, duracion_ot_horas_prom_evento, tiene_repuestos_evento,
+       num_keywords_tecnicos_evento
+FROM ({D.EVENTS_WITH_GAP}) e
+"""
+
+_TRIMMED_PLATE = f"regexp_replace(CAST(placa_patente AS VARCHAR), '^{D.WS}+|{D.WS}+$', '', 'g')"
+
+PLATE_PSEUDONYMS_SQL = f"""
+SELECT placa_patente, sha256({_TRIMMED_PLATE}) AS pseudonym
+FROM (SELECT placa_patente FROM preventive_orders UNION SELECT placa_patente FROM corrective_orders) p
+WHERE placa_patente IS NOT NULL
+"""
+
+ANONYMIZE_EVENT_HISTORY_SQL = f"""
+SELECT CASE WHEN placa_patente IS NOT NULL THEN sha256({_TRIMMED_PLATE}) END AS placa_patente,
+       fecha_evento, dias_desde_correctivo_anterior
+FROM ({D.EVENTS_WITH_GAP}) e
+"""
+
+ORDERS_PER_BUS_SQL = f"""
+WITH o AS (
+  SELECT placa_patente, count(*) AS orders, count(*) FILTER (WHERE tipo_revision = 'CORRECTIVO') AS corrective_orders
+  FROM ({D.union_rows('placa_patente, estado', 'placa_patente, estado')}) u
+  WHERE estado = 1 AND placa_patente IS NOT NULL GROUP BY placa_patente),
+e AS (
+  SELECT placa_patente, count(*) AS events, avg(dias_desde_correctivo_anterior) AS mean_gap_days
+  FROM ({D.EVENTS_WITH_GAP}) x GROUP BY placa_patente)
+SELECT coalesce(o.placa_patente, e.placa_patente) AS placa_patente, coalesce(orders, 0) AS orders,
+       coalesce(corrective_orders, 0) AS corrective_orders, coalesce(events, 0) AS events, mean_gap_days
+FROM o FULL OUTER JOIN e ON o.placa_patente = e.placa_patente
+"""

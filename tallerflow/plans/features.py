@@ -13,6 +13,7 @@ from tallerflow.operators.features import (SYSTEM_DIMENSIONS, add_streak, calend
                                            target_features, with_top, with_variety)
 from tallerflow.operators.windows import (days_since_flag, positive_streak, rolling_distinct,
                                           rolling_sum, same_value_gap, with_position)
+from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.events import events
 
 KEY = [PLATE, EVENT_TIME]
@@ -196,3 +197,98 @@ def repeat_failure_rate_by_system(spark: SparkSession, data_dir: str) -> DataFra
         F.count_if("correctivo_prox_30d").alias("repeat_30d"))
     return out.withColumns({"rate_7d": F.col("repeat_7d") / F.col("events"),
                             "rate_30d": F.col("repeat_30d") / F.col("events")})
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+_W = "PARTITION BY placa_patente ORDER BY us"
+
+
+def _range(days: int, inclusive: bool = False) -> str:
+    span = days * 86_400_000_000 - (0 if inclusive else 1)
+    return f"({_W} RANGE BETWEEN {span} PRECEDING AND CURRENT ROW)"
+
+
+BUILD_FEATURE_TABLE_SQL = f"""
+SELECT placa_patente, fecha_evento, dias_desde_correctivo_anterior,
+       CAST(row_number() OVER ({_W}) - 1 AS INTEGER) AS correctivos_previos,
+       CAST(count(*) OVER {_range(7)} AS INTEGER) AS correctivos_ult_7d,
+       CAST(count(*) OVER {_range(5)} AS INTEGER) AS correctivos_ult_5d,
+       CAST(count(*) OVER {_range(3)} AS INTEGER) AS correctivos_ult_3d,
+       avg(dias_desde_correctivo_anterior) OVER (PARTITION BY placa_patente) AS dias_desde_correctivo_anterior_mean,
+       stddev_samp(dias_desde_correctivo_anterior) OVER (PARTITION BY placa_patente) AS dias_desde_correctivo_anterior_std,
+       min(dias_desde_correctivo_anterior) OVER (PARTITION BY placa_patente) AS dias_desde_correctivo_anterior_min,
+       max(dias_desde_correctivo_anterior) OVER (PARTITION BY placa_patente) AS dias_desde_correctivo_anterior_max,
+       CAST(count(*) OVER (PARTITION BY placa_patente) - 1 AS INTEGER) AS correctivos_previos_max,
+       CAST(month(fecha_evento) AS INTEGER) AS mes,
+       CAST(isodow(fecha_evento) - 1 AS INTEGER) AS dia_semana,
+       CAST(day(fecha_evento) >= 25 AS INTEGER) AS fin_mes,
+       {", ".join(f"coalesce(floor((lead(us) OVER ({_W}) - us) / 86400000000.0) <= {h}, false) AS correctivo_prox_{h}d"
+                  for h in (3, 5, 7, 10, 14, 30))}
+FROM ({D.EVENTS_WITH_GAP}) e
+"""
+
+ROLLING_MEASURE_SUMS_SQL = f"""
+SELECT placa_patente, fecha_evento, w.window_days,
+       CAST(CASE w.window_days WHEN 7 THEN r7 ELSE r30 END AS BIGINT) AS repuestos_count_sum,
+       CAST(CASE w.window_days WHEN 7 THEN q7 ELSE q30 END AS BIGINT) AS repuestos_cantidad_total_sum,
+       CAST(CASE w.window_days WHEN 7 THEN f7 ELSE f30 END AS BIGINT) AS filas_correctivo_sum,
+       CASE w.window_days WHEN 7 THEN d7 ELSE d30 END AS duracion_prom_sum
+FROM (SELECT placa_patente, fecha_evento,
+             sum(repuestos_count_evento) OVER {_range(7)} AS r7, sum(repuestos_count_evento) OVER {_range(30)} AS r30,
+             sum(repuestos_cantidad_total_evento) OVER {_range(7)} AS q7,
+             sum(repuestos_cantidad_total_evento) OVER {_range(30)} AS q30,
+             sum(filas_correctivo_evento) OVER {_range(7)} AS f7, sum(filas_correctivo_evento) OVER {_range(30)} AS f30,
+             sum(coalesce(duracion_ot_horas_prom_evento, 0)) OVER {_range(7)} AS d7,
+             sum(coalesce(duracion_ot_horas_prom_evento, 0)) OVER {_range(30)} AS d30
+      FROM ({D.EVENTS_WITH_GAP}) e) x,
+     (VALUES (7), (30)) w(window_days)
+"""
+
+DAYS_SINCE_PARTS_EVENT_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       (us - last(CASE WHEN tiene_repuestos_evento = 1 THEN us END IGNORE NULLS)
+              OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) / 86400000000.0
+         AS dias_desde_ultimo_evento_con_repuestos
+FROM ({D.EVENTS_WITH_GAP}) e
+"""
+
+PARTS_EVENT_STREAK_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       CAST(CASE WHEN tiene_repuestos_evento = 1
+                 THEN rn - coalesce(max(CASE WHEN tiene_repuestos_evento = 0 THEN rn END)
+                                    OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+                 ELSE 0 END AS INTEGER) AS racha_eventos_con_repuestos
+FROM (SELECT *, row_number() OVER ({_W}) AS rn FROM ({D.EVENTS_WITH_GAP}) e) x
+"""
+
+CAUSE_STREAK_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       CAST(rn - max(chg) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + 1 AS INTEGER)
+         AS racha_misma_causa
+FROM (SELECT *, CASE WHEN rn = 1 OR causa_origen IS DISTINCT FROM prev_cause THEN rn END AS chg
+      FROM (SELECT *, row_number() OVER ({_W}) AS rn, lag(causa_origen) OVER ({_W}) AS prev_cause
+            FROM ({D.EVENTS_WITH_GAP}) e) y) x
+"""
+
+SAME_CAUSE_GAP_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       CASE WHEN causa_origen IS NOT NULL THEN
+         (us - lag(us) OVER (PARTITION BY placa_patente, causa_origen ORDER BY us)) / 86400000000.0
+       END AS dias_desde_ultima_misma_causa
+FROM ({D.EVENTS_WITH_GAP}) e
+"""
+
+CLASS_WEIGHT_RATIO_SQL = f"""
+WITH f AS ({BUILD_FEATURE_TABLE_SQL}),
+h AS (SELECT * FROM (VALUES (3), (5), (7), (10), (14), (30)) v(window_days)),
+c AS (
+  SELECT h.window_days,
+         count(*) FILTER (WHERE CASE h.window_days WHEN 3 THEN correctivo_prox_3d WHEN 5 THEN correctivo_prox_5d
+                                WHEN 7 THEN correctivo_prox_7d WHEN 10 THEN correctivo_prox_10d
+                                WHEN 14 THEN correctivo_prox_14d ELSE correctivo_prox_30d END) AS positives,
+         count(*) AS n
+  FROM f, h GROUP BY h.window_days)
+SELECT window_days, positives, n - positives AS negatives,
+       CASE WHEN positives > 0 THEN (n - positives) / positives ELSE 1.0 END AS ratio
+FROM c
+"""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallerflow.plans import duckdb_sql as D
 from tallerflow.sources.dumps import INGEST_COLUMNS, classify_lines, quarantine, typed_orders
 from tallerflow.sources.tables import read_orders, read_table
 
@@ -48,14 +49,18 @@ def order_changes(lines: DataFrame) -> DataFrame:
 
 
 def start_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order id of both tables (preventive copy first when in both)."""
+    """One row per order id of both tables.
+
+    The preventive copy wins when an id is in both tables; differing copies
+    inside one table resolve to the smallest (plate, estado), nulls first, so
+    the start state never depends on read order."""
     prev, corr = read_orders(spark, data_dir)
     rows = (prev.select("firebase_id", F.lit("preventivos").alias("source"), "placa_patente", "estado",
                         F.lit(0).alias("_rank"))
                 .unionByName(corr.select("firebase_id", F.lit("correctivos").alias("source"),
                                          "placa_patente", "estado", F.lit(1).alias("_rank"))))
     first = rows.groupBy("firebase_id").agg(F.min_by(F.struct("source", "placa_patente", "estado"),
-                                                     F.col("_rank")).alias("s"))
+                                                     F.struct("_rank", "placa_patente", "estado")).alias("s"))
     return first.select("firebase_id", "s.*", F.lit(False).alias("deleted"))
 
 
@@ -101,3 +106,66 @@ def merge_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
                     pick("c.received_at", "s.last_received_at").alias("last_received_at"),
                     F.when(newer, F.col("c.deleted")).otherwise(F.coalesce(F.col("s.deleted"), F.lit(False)))
                     .alias("deleted"))
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+_NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _num_or_text(field: str) -> str:
+    v = f"pl->'{field}'"
+    t = f"regexp_replace(pl->>'{field}', '^{D.WS}+|{D.WS}+$', '', 'g')"
+    return (f"CASE WHEN json_type({v}) IN {_NUMERIC} THEN CAST(pl->>'{field}' AS DOUBLE) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({t}, "
+            f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+PARSED_LINES_SQL = f"""
+SELECT line_id, dump, received_at, j,
+       CASE WHEN json_type(j->1) = 'OBJECT' THEN j->1 ELSE '{{}}'::JSON END AS pl
+FROM (SELECT *, CASE WHEN json_valid(element) THEN CAST(element AS JSON) END AS j FROM order_dump_lines) l
+WHERE json_type(j) = 'ARRAY' AND json_array_length(j) = 2
+"""
+
+TYPED_LINES_SQL = f"""
+SELECT line_id, dump, received_at,
+       CASE WHEN json_type(j->0) = 'VARCHAR' THEN j->>0 ELSE CAST(j->0 AS VARCHAR) END AS firebase_id,
+       CASE WHEN json_type(pl->'placa_patente') = 'VARCHAR' THEN pl->>'placa_patente' END AS placa_patente,
+       CASE WHEN json_type(pl->'estado') IN {_NUMERIC}
+             AND CAST(pl->>'estado' AS DOUBLE) = floor(CAST(pl->>'estado' AS DOUBLE))
+            THEN TRY_CAST(CAST(pl->>'estado' AS DOUBLE) AS INTEGER) END AS estado,
+       CASE WHEN json_type(pl->'causa_origen') = 'VARCHAR' THEN pl->>'causa_origen' END AS causa_origen,
+       {_num_or_text('ot_apertura_timestamp')} AS ot_apertura_timestamp,
+       {_num_or_text('ot_cierre_timestamp')} AS ot_cierre_timestamp,
+       coalesce(json_type(pl->'estado') IN {_NUMERIC} AND CAST(pl->>'estado' AS DOUBLE) = 3, false) AS deleted
+FROM ({PARSED_LINES_SQL}) p
+"""
+
+INGEST_ORDER_DUMPS_SQL = f"""
+SELECT line_id, dump, firebase_id, placa_patente, estado, causa_origen, ot_apertura_timestamp, ot_cierre_timestamp
+FROM ({TYPED_LINES_SQL}) t WHERE NOT deleted
+"""
+
+UPSERT_ORDER_CHANGES_SQL = f"""
+WITH start AS (
+  SELECT firebase_id,
+         first(source ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS source,
+         first(placa_patente ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS placa_patente,
+         first(estado ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS estado
+  FROM (SELECT firebase_id, 'preventivos' AS source, placa_patente, estado, 0 AS rnk FROM preventive_orders
+        UNION ALL
+        SELECT firebase_id, 'correctivos', placa_patente, estado, 1 FROM corrective_orders) s
+  GROUP BY firebase_id),
+latest AS (
+  SELECT firebase_id, dump AS source, placa_patente, estado, line_id, deleted
+  FROM (SELECT *, row_number() OVER (PARTITION BY firebase_id ORDER BY received_at DESC, line_id DESC) AS rk
+        FROM ({TYPED_LINES_SQL}) t) x
+  WHERE rk = 1)
+SELECT coalesce(l.firebase_id, s.firebase_id) AS firebase_id,
+       CASE WHEN l.line_id IS NOT NULL THEN l.source ELSE s.source END AS source,
+       CASE WHEN l.line_id IS NOT NULL THEN l.placa_patente ELSE s.placa_patente END AS placa_patente,
+       CASE WHEN l.line_id IS NOT NULL THEN l.estado ELSE s.estado END AS estado,
+       l.line_id AS last_line_id
+FROM start s FULL OUTER JOIN latest l ON s.firebase_id = l.firebase_id
+WHERE NOT coalesce(l.deleted, false)
+"""

@@ -9,6 +9,7 @@ from tallerflow.columns import CLEAN_TEXT_FIELDS, DEFAULT_COMPANY, KEYWORDS, TIM
 from tallerflow.functions.nested import list_summary, parts_summary
 from tallerflow.operators.orders import (add_categories, add_clean_text, add_durations, add_keywords,
                                          add_list_summaries, add_plan_norms, add_timestamps)
+from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.common import base_orders, order_union
 
 ID_COLS = ["firebase_id", "tipo_revision"]
@@ -98,3 +99,70 @@ BASE_TABLE_COLUMNS = ["firebase_id", "tipo_revision", "empresa_id", "placa_paten
 def build_base_table(spark: SparkSession, data_dir: str, empresa_id: str = DEFAULT_COMPANY) -> DataFrame:
     """Executed orders of both sources, enriched; categories ranked over all non-deleted orders."""
     return base_orders(spark, data_dir, empresa_id).select(*BASE_TABLE_COLUMNS)
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+UNION_ORDER_SOURCES_SQL = f"""
+SELECT firebase_id, tipo_revision, 'VOY' AS empresa_id, placa_patente, estado, fecha_evento,
+       pauta_proyectada, pauta_ejecutada
+FROM ({D.union_rows('firebase_id, placa_patente, estado, pauta_proyectada, pauta_ejecutada',
+                    'firebase_id, placa_patente, estado, NULL AS pauta_proyectada, pauta_ejecutada')}) u
+"""
+
+ORDER_TIMESTAMPS_SQL = f"""
+SELECT firebase_id, tipo_revision,
+       {D.seconds_ts('fecha_creacion_timestamp')} AS fecha_creacion_timestamp_dt,
+       {D.seconds_ts('fecha_actualizacion_timestamp')} AS fecha_actualizacion_timestamp_dt,
+       {D.seconds_ts('fecha_proyectada_timestamp')} AS fecha_proyectada_timestamp_dt,
+       {D.seconds_ts('ot_apertura_timestamp')} AS ot_apertura_timestamp_dt,
+       {D.seconds_ts('ot_cierre_timestamp')} AS ot_cierre_timestamp_dt
+FROM ({D.union_rows(
+    'firebase_id, fecha_creacion_timestamp, fecha_actualizacion_timestamp, fecha_proyectada_timestamp, '
+    'ot_apertura_timestamp, ot_cierre_timestamp',
+    'firebase_id, fecha_creacion_timestamp, NULL::DOUBLE, NULL::DOUBLE, ot_apertura_timestamp, ot_cierre_timestamp')}) u
+"""
+
+
+def _ieee_div_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN NULL WHEN {b} <> 0 THEN {a} / {b} "
+            f"WHEN isnan({a}) OR {a} = 0 THEN 'nan'::DOUBLE WHEN {a} > 0 THEN 'inf'::DOUBLE ELSE '-inf'::DOUBLE END")
+
+
+ORDER_DURATIONS_SQL = f"""
+SELECT firebase_id, tipo_revision,
+       (ot_cierre_timestamp - ot_apertura_timestamp) / 3600.0 AS duracion_ot_horas,
+       (ot_apertura_timestamp - fecha_creacion_timestamp) / 3600.0 AS horas_desde_creacion_hasta_apertura,
+       (ot_apertura_timestamp - fecha_proyectada_timestamp) / 86400.0 AS dias_desfase_proyectado_vs_apertura,
+       {_ieee_div_sql('km_diferencia', 'frecuencia')} AS km_desviacion_relativa,
+       {_ieee_div_sql('km_ejecucion', 'km_proyectado')} AS km_ratio_ejecucion_vs_proyectado
+FROM ({D.union_rows(
+    'firebase_id, ot_apertura_timestamp, ot_cierre_timestamp, fecha_creacion_timestamp, fecha_proyectada_timestamp, '
+    'km_diferencia, frecuencia, km_ejecucion, km_proyectado',
+    'firebase_id, ot_apertura_timestamp, ot_cierre_timestamp, fecha_creacion_timestamp, NULL::DOUBLE, '
+    'NULL::DOUBLE, NULL::DOUBLE, km_ejecucion, NULL::DOUBLE')}) u
+"""
+
+PART_LIST_SUMMARY_SQL = f"""
+SELECT firebase_id, tipo_revision, {D.PART_SUMMARY}
+FROM ({D.union_rows('firebase_id, repuestos', 'firebase_id, repuestos')}) u
+"""
+
+SIMPLE_LIST_SUMMARY_SQL = f"""
+SELECT firebase_id, tipo_revision,
+       CAST(len({D.list_items('uuid_gestion')}) AS INTEGER) AS uuid_gestion_count,
+       CAST(len(list_distinct({D.list_items('uuid_gestion')})) AS INTEGER) AS uuid_gestion_unique_count,
+       {D.sorted_set(D.list_items('uuid_gestion'))} AS uuid_gestion_texto,
+       CAST(len({D.list_items('insumos')}) AS INTEGER) AS insumos_count,
+       CAST(len(list_distinct({D.list_items('insumos')})) AS INTEGER) AS insumos_unique_count,
+       {D.sorted_set(D.list_items('insumos'))} AS insumos_texto
+FROM ({D.union_rows('firebase_id, uuid_gestion, insumos', 'firebase_id, uuid_gestion, insumos')}) u
+"""
+
+KEYWORD_FLAGS_SQL = f"""
+SELECT firebase_id, tipo_revision, k.*,
+       CAST(keyword_motor + keyword_freno + keyword_bateria + keyword_puerta + keyword_aceite + keyword_vidrio
+            + keyword_correa + keyword_refrigerante + keyword_sensor + keyword_espejo AS INTEGER) AS num_keywords_tecnicos
+FROM (SELECT firebase_id, tipo_revision, {D.sorted_set(D.DESCS)} AS desc_text
+      FROM ({D.union_rows('firebase_id, repuestos', 'firebase_id, repuestos')}) u) r,
+     LATERAL (SELECT {D.keyword_flags('r.desc_text')}) k
+"""

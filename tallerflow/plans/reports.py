@@ -11,6 +11,7 @@ from tallerflow.functions.numeric import is_finite, seconds_to_timestamp
 from tallerflow.functions.text import nested_text_sql, q
 from tallerflow.operators.orders import add_categories
 from tallerflow.operators.stats import equal_width_histogram, exact_quantiles
+from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.common import base_orders, order_union
 from tallerflow.plans.events import build_event_table
 from tallerflow.plans.features import build_feature_table, full_feature_table
@@ -325,3 +326,41 @@ def approx_top_part_codes(spark: SparkSession, data_dir: str, share: float = 0.0
     counts = codes.groupBy(F.col("code").alias("repuesto_codigo")).agg(F.count(F.lit(1)).alias("count"))
     total = codes.agg(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("count") >= total * share)
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+_ALL_ROWS = """
+SELECT firebase_id, placa_patente, estado, ot_numero, ot_apertura_timestamp, 'preventive_orders' AS source
+FROM preventive_orders
+UNION ALL
+SELECT firebase_id, placa_patente, estado, ot_numero, ot_apertura_timestamp, 'corrective_orders' AS source
+FROM corrective_orders
+"""
+
+DATASET_TIME_SPAN_SQL = f"""
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE estado = 1) AS executed,
+       count(*) FILTER (WHERE estado = 3) AS deleted,
+       count(*) FILTER (WHERE ({D.seconds_ts('ot_apertura_timestamp')}) IS NULL) AS null_time,
+       min({D.seconds_ts('ot_apertura_timestamp')}) AS first_time,
+       max({D.seconds_ts('ot_apertura_timestamp')}) AS last_time,
+       count(DISTINCT placa_patente) AS buses
+FROM ({_ALL_ROWS}) r GROUP BY source
+"""
+
+ORDER_NUMBER_CONFLICTS_SQL = f"""
+SELECT ot_numero, count(DISTINCT firebase_id) AS ids, count(*) AS rows,
+       count(DISTINCT placa_patente) AS plates, CAST(count(DISTINCT source) AS INTEGER) AS kinds
+FROM ({_ALL_ROWS}) r
+WHERE ot_numero IS NOT NULL
+GROUP BY ot_numero HAVING count(DISTINCT firebase_id) >= 2
+"""
+
+DUPLICATE_ORDER_VERSIONS_SQL = """
+WITH v AS (
+  SELECT firebase_id, 'preventive' AS source, md5(CAST(to_json(p) AS VARCHAR)) AS content FROM preventive_orders p
+  UNION ALL
+  SELECT firebase_id, 'corrective' AS source, md5(CAST(to_json(c) AS VARCHAR)) AS content FROM corrective_orders c)
+SELECT firebase_id, count(*) AS copies, count(DISTINCT (source, content)) AS versions,
+       count(DISTINCT source) > 1 AS in_both
+FROM v GROUP BY firebase_id HAVING count(*) > 1
+"""

@@ -46,3 +46,75 @@ def best_threshold_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = info.join(best, "run_name").join(at05, "run_name", "left")
     return out.select("run_name", "window_days", "use_smote", "best_threshold", "best_f1",
                       "precision_at_best", "recall_at_best", "f1_at_05", "positives")
+
+
+# DuckDB cross-check statements (tables registered as views under their names).
+_COUNTS = """
+SELECT run_name, t.threshold,
+       count(*) FILTER (WHERE label <> 1 AND NOT coalesce(score >= t.threshold, false)) AS tn,
+       count(*) FILTER (WHERE label <> 1 AND coalesce(score >= t.threshold, false)) AS fp,
+       count(*) FILTER (WHERE label = 1 AND NOT coalesce(score >= t.threshold, false)) AS fn,
+       count(*) FILTER (WHERE label = 1 AND coalesce(score >= t.threshold, false)) AS tp
+FROM model_scores, (VALUES (0.3::DOUBLE), (0.4::DOUBLE), (0.5::DOUBLE), (0.6::DOUBLE)) t(threshold)
+GROUP BY run_name, t.threshold
+"""
+
+CONFUSION_MATRIX_SQL = _COUNTS
+
+
+def _div(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) <> 0 THEN ({a}) / ({b}) ELSE 0.0 END"
+
+
+def _f1(p: str, r: str) -> str:
+    return f"CASE WHEN ({p}) + ({r}) <> 0 THEN 2 * ({p}) * ({r}) / (({p}) + ({r})) ELSE 0.0 END"
+
+
+_CLASS = f"""
+WITH c AS ({_COUNTS}),
+m AS (
+  SELECT *, tn + fp + fn + tp AS n, tp + fn AS s1, tn + fp AS s0,
+         {_div('tp', 'tp + fp')} AS p1, {_div('tp', 'tp + fn')} AS r1,
+         {_div('tn', 'tn + fn')} AS p0, {_div('tn', 'tn + fp')} AS r0,
+         {_div('tp + tn', 'tn + fp + fn + tp')} AS accuracy
+  FROM c),
+f AS (SELECT *, {_f1('p1', 'r1')} AS f1_1, {_f1('p0', 'r0')} AS f1_0 FROM m)
+"""
+
+THRESHOLD_REPORT_SQL = _CLASS + f"""
+SELECT run_name, threshold, '0' AS class, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support, accuracy FROM f
+UNION ALL SELECT run_name, threshold, '1', p1, r1, f1_1, s1, accuracy FROM f
+UNION ALL SELECT run_name, threshold, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n, accuracy FROM f
+UNION ALL SELECT run_name, threshold, 'weighted avg', {_div('p0 * s0 + p1 * s1', 'n')}, {_div('r0 * s0 + r1 * s1', 'n')},
+                 {_div('f1_0 * s0 + f1_1 * s1', 'n')}, n, accuracy FROM f
+"""
+
+PRECISION_RECALL_CURVE_SQL = """
+WITH s AS (
+  SELECT run_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM model_scores WHERE score IS NOT NULL GROUP BY run_name, score),
+c AS (
+  SELECT run_name, score,
+         sum(pos) OVER (PARTITION BY run_name ORDER BY score DESC) AS tp,
+         sum(neg) OVER (PARTITION BY run_name ORDER BY score DESC) AS fp,
+         sum(pos) OVER (PARTITION BY run_name) AS all_pos
+  FROM s)
+SELECT run_name, score AS threshold, tp / (tp + fp) AS precision,
+       CASE WHEN all_pos > 0 THEN tp / all_pos ELSE 0.0 END AS recall
+FROM c
+UNION ALL
+SELECT DISTINCT run_name, NULL::DOUBLE, 1.0, 0.0 FROM model_scores WHERE score IS NOT NULL
+"""
+
+BEST_THRESHOLD_PER_RUN_SQL = _CLASS + """
+, best AS (
+  SELECT *, row_number() OVER (PARTITION BY run_name ORDER BY f1_1 DESC, threshold ASC) AS rk FROM f),
+info AS (SELECT run_name, min(window_days) AS window_days, bool_or(use_smote) AS use_smote
+         FROM model_scores GROUP BY run_name)
+SELECT b.run_name, info.window_days, info.use_smote, b.threshold AS best_threshold, b.f1_1 AS best_f1,
+       b.p1 AS precision_at_best, b.r1 AS recall_at_best,
+       (SELECT f1_1 FROM f WHERE f.run_name = b.run_name AND f.threshold = 0.5) AS f1_at_05,
+       b.s1 AS positives
+FROM best b JOIN info ON b.run_name = info.run_name
+WHERE b.rk = 1
+"""
