@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallerflow.columns import (EVENT_TIME, KEYWORDS, PLATE, ROLLING_COUNT_WINDOWS,
                                 TARGET_HORIZONS)
-from tallerflow.operators.topk import ranked_values
+from tallerflow.operators.topk import kept_values_map, ranked_values
 from tallerflow.operators.windows import (RN, US, change_marker, days_since_flag, future_within,
                                           positive_streak, previous_gap, rolling_count,
                                           rolling_distinct, rolling_sum, same_value_gap,
@@ -38,6 +38,17 @@ def with_top(out: DataFrame, col: str, name: str, k: int = 5, source: DataFrame
     return out.withColumn(name, top_categories(out if source is None else source, col, k))
 
 
+def with_profiles(out: DataFrame, cols: list[str], k: int = 5, source: DataFrame | None = None) -> DataFrame:
+    """Bind, in two subqueries for all ``cols``: ``_tops`` (col -> its k most
+    frequent values, MISSING and OTHER excluded) and ``_distinct`` (col -> number
+    of distinct non-null values)."""
+    src = out if source is None else source
+    tops = kept_values_map(src.withColumn("_ev_order", event_order()), {c: k for c in cols}, "_ev_order",
+                           ("MISSING", "OTHER"))
+    distinct = src.agg(F.create_map(*[x for c in cols for x in (F.lit(c), F.count_distinct(c))])).scalar()
+    return out.withColumn("_tops", tops).withColumn("_distinct", distinct)
+
+
 def with_variety(out: DataFrame, col: str, name: str, source: DataFrame | None = None) -> DataFrame:
     """Bind once whether ``col`` holds more than one distinct non-null value over ``source``."""
     src = out if source is None else source
@@ -119,15 +130,12 @@ def system_features(ev: DataFrame, windows=(7, 30), top_k: int = 5) -> DataFrame
     A dimension contributes counts only when its column holds more than one
     distinct non-null value over all events.
     """
-    out = ev
-    for prefix, col in SYSTEM_DIMENSIONS.items():
-        out = with_top(out, col, f"_top_{prefix}", top_k, source=ev)
-        out = with_variety(out, col, f"_varied_{prefix}", source=ev)
+    out = with_profiles(ev, list(SYSTEM_DIMENSIONS.values()), top_k)
     for prefix, col in SYSTEM_DIMENSIONS.items():
-        counts = category_rank_counts(col, F.col(f"_top_{prefix}"), top_k, windows)
-        out = out.withColumns({f"count_{prefix}_{i}_ult_{n}d": F.when(F.col(f"_varied_{prefix}"), c)
-                               for (i, n), c in counts.items()})
-    out = out.drop(*[f"_top_{p}" for p in SYSTEM_DIMENSIONS], *[f"_varied_{p}" for p in SYSTEM_DIMENSIONS])
+        counts = category_rank_counts(col, F.col("_tops")[col], top_k, windows)
+        varied = F.coalesce(F.col("_distinct")[col], F.lit(0)) > 1
+        out = out.withColumns({f"count_{prefix}_{i}_ult_{n}d": F.when(varied, c) for (i, n), c in counts.items()})
+    out = out.drop("_tops", "_distinct")
     out = out.withColumn("dias_desde_ultimo_mismo_taller", same_value_gap("taller_planta_grouped"))
     return add_streak(out, "taller_planta_grouped", "racha_mismo_taller")
 

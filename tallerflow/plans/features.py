@@ -10,11 +10,12 @@ from tallerflow.functions.text import canonical_text
 from tallerflow.operators.features import (SYSTEM_DIMENSIONS, add_streak, calendar_features,
                                            category_rank_counts, cause_features, feature_table,
                                            history_features, inventory_features, keyword_features,
-                                           target_features, with_top, with_variety)
+                                           target_features, with_profiles, with_top)
 from tallerflow.operators.windows import (days_since_flag, positive_streak, rolling_distinct,
                                           rolling_sum, same_value_gap, with_position)
 from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.events import events
+from tallerflow.session import materialize as materialize_table
 
 KEY = [PLATE, EVENT_TIME]
 
@@ -29,13 +30,24 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def positioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_position(events(spark, data_dir))
+def positioned_events(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Events with their position per plate.
+
+    With ``materialize`` the event table is checkpointed first (into the
+    session's shared checkpoint folder): jobs that consult the events several
+    times - top-k lists, variety checks, then the windows - read it once
+    instead of recomputing it from the raw orders for every use.
+    """
+    ev = events(spark, data_dir)
+    if materialize:
+        ev = materialize_table(ev.drop("fecha_dia"), "events")
+    return with_position(ev)
 
 
 def full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with every feature family and all targets (the written feature table)."""
-    return feature_table(events(spark, data_dir)).drop("_rn", "_us", "fecha_dia")
+    ev = materialize_table(events(spark, data_dir).drop("fecha_dia"), "events")
+    return feature_table(ev).drop("_rn", "_us")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +107,7 @@ def same_cause_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_window_counts(spark: SparkSession, data_dir: str, windows=(7, 5, 3), top_k: int = 5) -> DataFrame:
     """Per event, top cause and window: recent events of the bus with that cause."""
     cause = "causa_origen_grouped"
-    ev = with_top(positioned_events(spark, data_dir), cause, "_top", top_k)
+    ev = with_top(positioned_events(spark, data_dir, materialize=True), cause, "_top", top_k)
     counts = category_rank_counts(cause, F.col("_top"), top_k, windows)
     ev = ev.withColumns({f"_c_{i}_{n}": c for (i, n), c in counts.items()})
     items = [F.struct(F.try_element_at(F.col("_top"), F.lit(i)).alias("causa"), F.lit(i).alias("rank"),
@@ -107,7 +119,7 @@ def cause_window_counts(spark: SparkSession, data_dir: str, windows=(7, 5, 3), t
 
 def cause_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cause feature family per event over the grouped cause."""
-    out = cause_features(positioned_events(spark, data_dir))
+    out = cause_features(positioned_events(spark, data_dir, materialize=True))
     counts = [f"count_causa_{i}_ult_{n}d" for n in (7, 5, 3) for i in range(1, 6)]
     return out.select(*KEY, "dias_desde_ultima_misma_causa", "racha_misma_causa",
                       "num_causas_distintas_ult_30d", *counts)
@@ -115,20 +127,18 @@ def cause_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_features_query(spark: SparkSession, data_dir: str, windows=(7, 30), top_k: int = 5) -> DataFrame:
     """Per event, dimension, top value and window: rolling counts; plus workshop gap and streak."""
-    ev = positioned_events(spark, data_dir)
+    ev = positioned_events(spark, data_dir, materialize=True)
     ev = ev.withColumn("dias_desde_ultimo_mismo_taller", same_value_gap("taller_planta_grouped"))
     ev = add_streak(ev, "taller_planta_grouped", "racha_mismo_taller")
-    src = ev
-    for prefix, col in SYSTEM_DIMENSIONS.items():
-        ev = with_top(ev, col, f"_top_{prefix}", top_k, source=src)
-        ev = with_variety(ev, col, f"_varied_{prefix}", source=src)
+    ev = with_profiles(ev, list(SYSTEM_DIMENSIONS.values()), top_k)
     items = []
     for prefix, col in SYSTEM_DIMENSIONS.items():
-        top = F.col(f"_top_{prefix}")
+        top = F.col("_tops")[col]
+        varied = F.coalesce(F.col("_distinct")[col], F.lit(0)) > 1
         counts = category_rank_counts(col, top, top_k, windows)
         ev = ev.withColumns({f"_c_{prefix}_{i}_{n}": c for (i, n), c in counts.items()})
         for (i, n) in counts:
-            value = F.when(F.col(f"_varied_{prefix}"), F.try_element_at(top, F.lit(i)))
+            value = F.when(varied, F.try_element_at(top, F.lit(i)))
             items.append(F.struct(F.lit(prefix).alias("dimension"), value.alias("valor"),
                                   F.lit(n).alias("window_days"), F.col(f"_c_{prefix}_{i}_{n}").alias("count")))
     out = ev.select(*KEY, "dias_desde_ultimo_mismo_taller", "racha_mismo_taller",

@@ -15,7 +15,7 @@ from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.common import base_orders, order_union
 from tallerflow.plans.events import build_event_table
 from tallerflow.plans.features import build_feature_table, full_feature_table
-from tallerflow.session import checkpoint_dir
+from tallerflow.session import materialize
 from tallerflow.sources.tables import ROW_ORDER, read_orders, read_table
 
 
@@ -69,8 +69,8 @@ def base_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, duplicate bus-time keys, negative gaps and positives per horizon of the feature table."""
-    n_columns = len(full_feature_table(spark, data_dir).columns)
-    ft = build_feature_table(spark, data_dir)
+    ft = full_feature_table(spark, data_dir)
+    n_columns = len(ft.columns)
     named = {"rows": F.count(F.lit(1)), "columns": F.lit(n_columns),
              "negative_dias_desde_correctivo_anterior": F.count_if(F.col("dias_desde_correctivo_anterior") < 0)}
     for h in (7, 5, 3):
@@ -223,12 +223,12 @@ QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 def fleet_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet summary as a long (metric, value) table: counts, per-bus load, gap quantiles."""
-    checkpoint_dir(spark)
-    # The narrow inputs are checkpointed once: every statistic below is a
-    # small job over them instead of a rerun of the whole pipeline.
-    orders = (base_orders(spark, data_dir).filter(F.col(PLATE).isNotNull())
-              .select(PLATE, EVENT_TIME).checkpoint(eager=True))
-    ev = build_event_table(spark, data_dir).select(PLATE, "dias_desde_correctivo_anterior").checkpoint(eager=True)
+    # The narrow inputs are written once: every statistic below is a small
+    # job over them instead of a rerun of the whole pipeline.
+    orders = materialize(base_orders(spark, data_dir).filter(F.col(PLATE).isNotNull())
+                         .select(PLATE, EVENT_TIME), "fleet_orders")
+    ev = materialize(build_event_table(spark, data_dir).select(PLATE, "dias_desde_correctivo_anterior"),
+                     "fleet_events")
     gaps = ev.filter(F.col("dias_desde_correctivo_anterior").isNotNull())
     per_bus_orders = orders.groupBy(PLATE).agg(F.count(F.lit(1)).alias("n"))
     per_bus_events = ev.groupBy(PLATE).agg(F.count(F.lit(1)).alias("n"))

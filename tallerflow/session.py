@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once;
+    later reads see plain Parquet files (pruning and pushdown apply), and a
+    lost executor recomputes nothing upstream of the table.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, os.path.join("tables", f"{name}-{uuid.uuid4().hex}"))
+    df.write.parquet(path)
+    return spark.read.parquet(path)
