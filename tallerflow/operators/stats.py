@@ -4,7 +4,7 @@
 counts values per equal-width bucket of the current search range (a small
 aggregate), narrows the range to the bucket holding the wanted rank, and stops
 once the range holds few enough values to count them per distinct value.
-Only bucket totals reach the driver, never the values themselves, so one task
+Only bucket totals reach the Spark driver, never the values themselves, so one task
 never has to hold the whole column.
 """
 

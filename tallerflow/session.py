@@ -33,7 +33,7 @@ def get_session(app_name: str = "tallerflow", master: str | None = None,
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if master and master.startswith("local"):
-        # Local mode runs everything inside the driver JVM.
+        # Local mode runs everything inside the Spark driver's JVM.
         builder = builder.config("spark.driver.memory", os.environ.get("TALLERFLOW_DRIVER_MEMORY", "8g"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
