@@ -302,3 +302,16 @@ SELECT window_days, positives, n - positives AS negatives,
        CASE WHEN positives > 0 THEN (n - positives) / positives ELSE 1.0 END AS ratio
 FROM c
 """
+
+
+def time_between_failures_by_system(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per vehicle system and UTC month: events, buses, and the mean and (approximate,
+    rank error <= 1/accuracy) median days since the same bus's previous event."""
+    ev = events(spark, data_dir)
+    gap = F.col("dias_desde_correctivo_anterior")
+    return (ev.groupBy("sistema_componente_grouped", F.trunc(EVENT_TIME, "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.count_distinct(PLATE).alias("buses"),
+                   F.count(gap).alias("gaps"),
+                   F.avg(gap).alias("mean_gap_days"),
+                   F.percentile_approx(gap, F.lit(0.5), accuracy).alias("median_gap_days")))

@@ -88,3 +88,16 @@ def test_top_values_tie_break_by_first_appearance(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "pos long, v string")
     kept = df.select(kept_values_map(df, {"v": 2}, "pos")["v"]).first()[0]
     assert kept == ["b", "a"]
+
+
+def test_time_between_failures_by_system(spark, data_root):
+    import os
+
+    from tallerflow.plans.events import build_event_table
+    from tallerflow.plans.features import time_between_failures_by_system
+    data = os.path.join(data_root, "sf0.001")
+    out = time_between_failures_by_system(spark, data).collect()
+    ev = build_event_table(spark, data)
+    assert sum(r["events"] for r in out) == ev.count()
+    assert sum(r["gaps"] for r in out) == ev.filter("dias_desde_correctivo_anterior IS NOT NULL").count()
+    assert all(r["gaps"] <= r["events"] for r in out)
