@@ -126,3 +126,19 @@ def run_upsert(spark: SparkSession, data_dir: str, table_dir: str) -> str:
         fh.write(target)
     os.replace(tmp, pointer)
     return os.path.join(table_dir, target)
+
+
+def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, empresa_id: str = "VOY",
+                 salt: str | None = None) -> None:
+    """Base table, event table, feature table and fleet report, in order.
+
+    Each stage writes its table and report under ``out_dir``; the feature
+    stage reads the written events, so a failure late in the run resumes
+    from written tables rather than from the raw orders.
+    """
+    run_base_table(spark, data_dir, out_dir, empresa_id)
+    run_event_table(spark, data_dir, out_dir)
+    run_feature_table(spark, data_dir, out_dir)
+    run_fleet_report(spark, data_dir, out_dir)
+    if salt is not None:
+        run_anonymized_events(spark, data_dir, out_dir, salt)
