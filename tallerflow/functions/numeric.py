@@ -80,3 +80,18 @@ def micros(ts) -> Column:
 def days_between_micros(later, earlier) -> Column:
     """Fractional days between two microsecond counts."""
     return (_col(later) - _col(earlier)) / float(MICROS_PER_DAY)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_month_start(ts) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_hour_start(ts) -> Column:
+    """A timestamp truncated to its UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR).cast("bigint") * MICROS_PER_HOUR)

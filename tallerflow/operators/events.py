@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallerflow.columns import CORRECTIVE, EVENT_TIME, KEYWORDS, KIND, ORDER_ID, PLATE
-from tallerflow.functions.numeric import MICROS_PER_DAY, nan_to_null
+from tallerflow.functions.numeric import MICROS_PER_DAY, nan_to_null, utc_date
 from tallerflow.functions.text import is_blank, pipe_tokens
 from tallerflow.functions.nested import SEP
 
@@ -48,7 +48,7 @@ def corrective_rows(base: DataFrame) -> DataFrame:
     """Executed corrective rows with a plate and a time, plus their UTC day."""
     return (base.filter((F.col(KIND) == CORRECTIVE) & F.col(PLATE).isNotNull()
                         & F.col(EVENT_TIME).isNotNull())
-                .withColumn(DAY, F.to_date(EVENT_TIME))
+                .withColumn(DAY, utc_date(EVENT_TIME))
                 .withColumn(US, F.unix_micros(EVENT_TIME)))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallerflow.columns import (EVENT_TIME, KEYWORDS, PLATE, ROLLING_COUNT_WINDOWS,
                                 TARGET_HORIZONS)
+from tallerflow.functions.numeric import utc_date
 from tallerflow.operators.topk import kept_values_map, ranked_values
 from tallerflow.operators.windows import (RN, US, change_marker, days_since_flag, future_within,
                                           positive_streak, previous_gap, rolling_count,
@@ -80,11 +81,11 @@ def history_features(ev: DataFrame, windows=ROLLING_COUNT_WINDOWS) -> DataFrame:
 
 def calendar_features(ev: DataFrame) -> DataFrame:
     """Month, weekday (Monday 0) and month-end flag (day >= 25), UTC."""
-    t = F.col(EVENT_TIME)
+    day = utc_date(EVENT_TIME)
     return ev.withColumns({
-        "mes": F.month(t),
-        "dia_semana": F.weekday(t),
-        "fin_mes": F.coalesce(F.dayofmonth(t) >= 25, F.lit(False)).cast("int"),
+        "mes": F.month(day),
+        "dia_semana": F.weekday(day),
+        "fin_mes": F.coalesce(F.dayofmonth(day) >= 25, F.lit(False)).cast("int"),
     })
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallerflow.columns import CORRECTIVE, EVENT_TIME, KIND, PLATE
+from tallerflow.functions.numeric import utc_month_start
 from tallerflow.functions.privacy import pseudonym
 from tallerflow.operators.events import add_token_sets, corrective_rows, form_events
 from tallerflow.plans import duckdb_sql as D
@@ -91,7 +92,7 @@ def top_buses_by_events(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 def monthly_failures_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, buses, orders and events with parts per business unit and month."""
     ev = events(spark, data_dir)
-    return (ev.groupBy("unidad_negocio_norm", F.trunc(EVENT_TIME, "month").alias("month"))
+    return (ev.groupBy("unidad_negocio_norm", utc_month_start(EVENT_TIME).alias("month"))
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_distinct(PLATE).alias("buses"),
                    F.sum("filas_correctivo_evento").cast("bigint").alias("orders"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallerflow.columns import BASELINE_FEATURES, EVENT_TIME, PLATE, TARGET_HORIZONS
+from tallerflow.functions.numeric import utc_month_start
 from tallerflow.functions.text import canonical_text
 from tallerflow.operators.features import (SYSTEM_DIMENSIONS, add_streak, calendar_features,
                                            category_rank_counts, cause_features, feature_table,
@@ -309,7 +310,7 @@ def time_between_failures_by_system(spark: SparkSession, data_dir: str, accuracy
     rank error <= 1/accuracy) median days since the same bus's previous event."""
     ev = events(spark, data_dir)
     gap = F.col("dias_desde_correctivo_anterior")
-    return (ev.groupBy("sistema_componente_grouped", F.trunc(EVENT_TIME, "month").alias("month"))
+    return (ev.groupBy("sistema_componente_grouped", utc_month_start(EVENT_TIME).alias("month"))
               .agg(F.count(F.lit(1)).alias("events"),
                    F.count_distinct(PLATE).alias("buses"),
                    F.count(gap).alias("gaps"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallerflow.columns import CORRECTIVE, EVENT_TIME, KEYWORDS, KIND, ORDER_ID, PLATE, PREVENTIVE
 from tallerflow.functions.nested import normalised_items, part_items_sql, quantity_sql
-from tallerflow.functions.numeric import is_finite, seconds_to_timestamp
+from tallerflow.functions.numeric import is_finite, seconds_to_timestamp, utc_month_start
 from tallerflow.functions.text import nested_text_sql, q
 from tallerflow.operators.orders import add_categories
 from tallerflow.operators.stats import equal_width_histogram, exact_quantiles
@@ -180,7 +180,7 @@ def part_usage_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts and shares of executed orders mentioning each keyword group."""
     base = base_orders(spark, data_dir).filter(F.col(EVENT_TIME).isNotNull())
-    monthly = base.groupBy(F.trunc(EVENT_TIME, "month").alias("month")).agg(
+    monthly = base.groupBy(utc_month_start(EVENT_TIME).alias("month")).agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(k).cast("bigint").alias(k) for k in KEYWORDS])
     pairs = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(k).alias("orders")) for k in KEYWORDS])
     out = monthly.select("month", "_rows", F.explode(pairs).alias("p"))
