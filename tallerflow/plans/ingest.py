@@ -23,27 +23,25 @@ def ingest_order_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Write typed orders (all payload fields) and the quarantine; return line counts."""
-    classified = classify_lines(dump_lines(spark, data_dir)).drop("_v").persist()
-    try:
-        parsed = classify_lines(classified.select("line_id", "dump", "element", "received_at"))
-        typed_orders(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "orders"))
-        quarantine(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        counts = {r["status"]: r["count"] for r in classified.groupBy("status").count().collect()}
-    finally:
-        classified.unpersist()
-    return {k: counts.get(k, 0) for k in ("kept", "deleted", "invalid")}
+    parsed = classify_lines(dump_lines(spark, data_dir))
+    orders_path = os.path.join(out_dir, "orders")
+    quarantine_path = os.path.join(out_dir, "quarantine")
+    typed_orders(parsed).write.mode("overwrite").parquet(orders_path)
+    quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
+    # Counts come from what was written, plus one small aggregate for deletions.
+    deleted = parsed.filter(F.col("status") == "deleted").count()
+    return {"kept": spark.read.parquet(orders_path).count(), "deleted": deleted,
+            "invalid": spark.read.parquet(quarantine_path).count()}
 
 
 def order_changes(lines: DataFrame) -> DataFrame:
     """The latest valid change per order id: (firebase_id, source, placa_patente,
     estado, deleted, line_id, received_at), latest by (received_at, line_id)."""
-    c = classify_lines(lines).filter(F.col("status") != "invalid")
-    parsed = typed_orders(c.withColumn("_st", F.col("status")).withColumn("status", F.lit("kept")),
-                          fields={"placa_patente": "string", "estado": "int"},
-                          keep=("line_id", "received_at", "dump", "_st"))
+    parsed = typed_orders(classify_lines(lines), fields={"placa_patente": "string", "estado": "int"},
+                          keep=("line_id", "received_at", "dump", "status"), statuses=("kept", "deleted"))
     latest = parsed.groupBy("firebase_id").agg(F.max_by(
         F.struct(F.col("dump").alias("source"), "placa_patente", "estado",
-                 (F.col("_st") == "deleted").alias("deleted"), "line_id", "received_at"),
+                 (F.col("status") == "deleted").alias("deleted"), "line_id", "received_at"),
         F.struct("received_at", "line_id")).alias("c"))
     return latest.select("firebase_id", "c.*")
 
