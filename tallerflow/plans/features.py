@@ -316,3 +316,9 @@ def time_between_failures_by_system(spark: SparkSession, data_dir: str, accuracy
                    F.count(gap).alias("gaps"),
                    F.avg(gap).alias("mean_gap_days"),
                    F.percentile_approx(gap, F.lit(0.5), accuracy).alias("median_gap_days")))
+
+ROLLING_DISTINCT_CAUSES_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       CAST(count(DISTINCT cause) OVER {_range(30, inclusive=True)} AS INTEGER) AS num_causas_distintas
+FROM (SELECT *, {D.canonical('causa_origen')} AS cause FROM ({D.EVENTS_WITH_GAP}) e) x
+"""
