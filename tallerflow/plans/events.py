@@ -147,3 +147,25 @@ SELECT coalesce(o.placa_patente, e.placa_patente) AS placa_patente, coalesce(ord
        coalesce(corrective_orders, 0) AS corrective_orders, coalesce(events, 0) AS events, mean_gap_days
 FROM o FULL OUTER JOIN e ON o.placa_patente = e.placa_patente
 """
+
+_KW3 = {k: D.KEYWORD_SQL[k] for k in ("keyword_motor", "keyword_freno", "keyword_bateria")}
+
+EVENT_MEASURES_AND_FLAGS_SQL = f"""
+WITH r AS (
+  SELECT placa_patente, {D.seconds_ts('ot_apertura_timestamp')} AS t,
+         (ot_cierre_timestamp - ot_apertura_timestamp) / 3600.0 AS dur,
+         (ot_apertura_timestamp - fecha_creacion_timestamp) / 3600.0 AS lead_h,
+         len({D.list_items('uuid_gestion')}) AS uuid_n,
+         {D.sorted_set(D.DESCS)} AS desc_text
+  FROM corrective_orders
+  WHERE estado = 1 AND placa_patente IS NOT NULL)
+SELECT placa_patente, min(t) AS fecha_evento,
+       max(dur) FILTER (WHERE NOT isnan(dur)) AS duracion_ot_horas_max_evento,
+       avg(lead_h) FILTER (WHERE NOT isnan(lead_h)) AS horas_desde_creacion_hasta_apertura_prom_evento,
+       CAST(NULL AS DOUBLE) AS km_desviacion_relativa_prom_evento,
+       {", ".join("CAST(max(CAST((" + " OR ".join(f"contains({D.canonical('desc_text')}, '{s}')" for s in subs)
+                  + f") AS INTEGER)) AS INTEGER) AS {name}" for name, subs in _KW3.items())},
+       CAST(sum(uuid_n) > 0 AS INTEGER) AS tiene_uuid_gestion_evento
+FROM r WHERE t IS NOT NULL
+GROUP BY placa_patente, CAST(t AS DATE)
+"""
