@@ -322,3 +322,53 @@ SELECT placa_patente, fecha_evento,
        CAST(count(DISTINCT cause) OVER {_range(30, inclusive=True)} AS INTEGER) AS num_causas_distintas
 FROM (SELECT *, {D.canonical('causa_origen')} AS cause FROM ({D.EVENTS_WITH_GAP}) e) x
 """
+
+_KW3 = ("keyword_motor", "keyword_freno", "keyword_bateria")
+
+# Events with their id counts and the three tracked keyword flags (any row of the event).
+_EVENTS_PLUS = f"""
+SELECT e.*, x.uuid_gestion_count_evento, {", ".join(f"x.{k}" for k in _KW3)}
+FROM ({D.EVENTS_WITH_GAP}) e
+JOIN (SELECT placa_patente, min(t) AS fecha_evento, CAST(sum(uuid_n) AS BIGINT) AS uuid_gestion_count_evento,
+             {", ".join("CAST(max(CAST((" + " OR ".join(f"contains({D.canonical('desc_text')}, '{s}')"
+                                                    for s in D.KEYWORD_SQL[k]) + f") AS INTEGER)) AS INTEGER) AS {k}"
+                        for k in _KW3)}
+      FROM (SELECT placa_patente, {D.seconds_ts('ot_apertura_timestamp')} AS t,
+                   len({D.list_items('uuid_gestion')}) AS uuid_n, {D.sorted_set(D.DESCS)} AS desc_text
+            FROM corrective_orders WHERE estado = 1 AND placa_patente IS NOT NULL) r
+      WHERE t IS NOT NULL GROUP BY placa_patente, CAST(t AS DATE)) x
+  ON e.placa_patente = x.placa_patente AND e.fecha_evento = x.fecha_evento
+"""
+
+
+def _since(flag: str) -> str:
+    return (f"(us - last(CASE WHEN {flag} = 1 THEN us END IGNORE NULLS) "
+            f"OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) / 86400000000.0")
+
+
+INVENTORY_FEATURES_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       {", ".join(f"CAST(sum(coalesce({src}, 0)) OVER {_range(n)} AS BIGINT) AS {name}_ult_{n}d"
+                  for name, src in (("repuestos_count", "repuestos_count_evento"),
+                                    ("repuestos_cantidad_total", "repuestos_cantidad_total_evento"),
+                                    ("uuid_gestion_count", "uuid_gestion_count_evento"),
+                                    ("filas_correctivo", "filas_correctivo_evento"))
+                  for n in (7, 30))},
+       sum(coalesce(duracion_ot_horas_prom_evento, 0)) OVER {_range(7)} AS duracion_ot_horas_prom_evento_ult_7d,
+       sum(coalesce(duracion_ot_horas_prom_evento, 0)) OVER {_range(30)} AS duracion_ot_horas_prom_evento_ult_30d,
+       {_since('tiene_repuestos_evento')} AS dias_desde_ultimo_evento_con_repuestos,
+       CAST(CASE WHEN tiene_repuestos_evento = 1
+                 THEN rn - coalesce(max(CASE WHEN tiene_repuestos_evento = 0 THEN rn END)
+                                    OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)
+                 ELSE 0 END AS INTEGER) AS racha_eventos_con_repuestos
+FROM (SELECT *, row_number() OVER ({_W}) AS rn FROM ({_EVENTS_PLUS}) y) z
+"""
+
+KEYWORD_FEATURES_SQL = f"""
+SELECT placa_patente, fecha_evento,
+       CAST(sum(num_keywords_tecnicos_evento) OVER {_range(7)} AS BIGINT) AS num_keywords_tecnicos_ult_7d,
+       CAST(sum(num_keywords_tecnicos_evento) OVER {_range(30)} AS BIGINT) AS num_keywords_tecnicos_ult_30d,
+       {", ".join(f"CAST(sum({k}) OVER {_range(n)} AS BIGINT) AS count_{k}_ult_{n}d" for k in _KW3 for n in (7, 30))},
+       {", ".join(f"{_since(k)} AS dias_desde_ultimo_{k}" for k in _KW3)}
+FROM ({_EVENTS_PLUS}) z
+"""
