@@ -19,9 +19,8 @@ MIN_LENGTH = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends and with A-Z lower-cased; other letters keep their case."""
-    line = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+def lower_ascii(line: Column) -> Column:
+    """The line with A-Z lower-cased; other letters keep their case."""
     # lower() also changes other letters, so it serves pure ASCII only.
     return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, _UPPER, _LOWER))
 
@@ -30,7 +29,7 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
                         min_length: int = MIN_LENGTH) -> DataFrame:
     """``documents`` with shared lines removed from ``text``, and with ``n_lines`` and ``n_dropped`` added.
 
-    A line goes when its key has at least ``min_length`` characters and at least ``min_documents`` distinct
+    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased.  A line goes when its key has at least ``min_length`` characters and at least ``min_documents`` distinct
     ``doc_id`` hold it, except in the smallest of those.  A null or empty text is one empty line and comes
     back empty.  All rows of a ``doc_id`` count as one document, and repeated rows stay repeated.  Rows
     without a ``doc_id`` don't count as documents, but lose shared lines.  Other columns are passed on;
@@ -40,8 +39,9 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
         .withColumn("text_hash", F.xxhash64("text"))
     # Two hashes make 128 bits, so that different lines do not meet in one key.
     lines = whole.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line")) \
-        .select("doc_id", "text_hash", "place", line_key(F.col("line")).alias("key")) \
-        .where(F.char_length("key") >= min_length) \
+        .select("doc_id", "text_hash", "place", F.btrim("line", F.lit(" \t\n\x0b\f\r")).alias("line")) \
+        .where(F.char_length("line") >= min_length) \
+        .select("doc_id", "text_hash", "place", lower_ascii(F.col("line")).alias("key")) \
         .select("doc_id", "text_hash", "place", F.xxhash64("key").alias("key_1"), F.xxhash64(F.lit(1), "key").alias("key_2"))
     lines = materialize(lines, "line_keys")
     shared = lines.groupBy("key_1", "key_2") \
