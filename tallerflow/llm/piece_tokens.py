@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,18 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tallerflow.llm.memory import Memory
 from tallerflow.sources.tables import read_table
 
-#: Words and token pairs that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 400_000
+#: Words and token pairs that a Python worker remembers at least.
+REMEMBERED = 500_000
 SPACE = "▁"
 
 
-class PieceTokens(dict):
-    """Maps a word (with the space before it, if any) to its ids as little-endian 32-bit integers."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class PieceTokens:
+    """Encodes texts to ids, as little-endian 32-bit integers, and decodes them."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         model = SentencePieceProcessor(model_file=path)
         self.end_id = model.eos_id()
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -53,7 +58,8 @@ class PieceTokens(dict):
             if not (len(piece) > 1 and piece.strip(SPACE) == "") and self._merge(piece) == [piece]:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.fits = Memory(self._fits, REMEMBERED)
+        self.words = Memory(self._encode, REMEMBERED)
 
     def _merge(self, text: str) -> list[str]:
         """Encode a short text by the definition: join the neighbours with the best score, the first of equals."""
@@ -67,25 +73,21 @@ class PieceTokens(dict):
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _fits(self, before: int, token: int) -> bool:
+    def _fits(self, tokens: tuple[int, int]) -> bool:
         """Whether the joint text of two tokens is encoded as these two."""
-        if (known := self.compatible.get((before, token))) is None:
-            if len(self.compatible) >= REMEMBERED:
-                self.compatible.clear()
-            a, b = self.pieces[before], self.pieces[token]
-            known = self.compatible[before, token] = self._merge(a + b) == [a, b]
-        return known
+        a, b = self.pieces[tokens[0]], self.pieces[tokens[1]]
+        return self._merge(a + b) == [a, b]
 
     def _word(self, word: str) -> list[int]:
         last = [-1] * (len(word) + 1)
         length = [1] * (len(word) + 1)
-        found = 0
+        found, fits = 0, self.fits
         for end, (token, size) in self.automaton.iter(word):
             end += 1
             if end != found:
                 before = last[end - size]
                 # Unknown characters (-1) join nothing, and neither does the start.
-                if before < 0 or self._fits(before, token):
+                if before < 0 or fits[before, token]:
                     last[end], length[end], found = token, size, end
         ids: list[int] = []
         at = len(word)
@@ -94,32 +96,26 @@ class PieceTokens(dict):
             at -= length[at]
         return ids[::-1]
 
-    def _encode(self, text: str) -> list[int]:
-        """A run of spaces and the word after it."""
+    def _encode(self, text: str) -> bytes:
+        """Ids of a word and the run of spaces before it, if any."""
         word = text.lstrip(SPACE)
         spaces = len(text) - len(word)
         if spaces < 2:
-            return self._word(text)
+            return _packed(self._word(text))
         # Spaces join each other last of all, so the last one is the word's if the word takes it.
         ids = self._word(SPACE + word) if word else []
         if word and ids[0] == self.ids[SPACE]:
             ids = ids[1:]
         elif word:
             spaces -= 1
-        return [self.ids[p] for p in self._merge(SPACE * spaces)] + ids
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = np.array(self._encode(word), "<u4").tobytes()
-        return ids
+        return _packed([self.ids[p] for p in self._merge(SPACE * spaces)] + ids)
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text, without an end id; null or empty: none."""
         if not text:
             return b""
         text = SPACE + text.replace(" ", SPACE)
-        return b"".join(map(self.__getitem__, re.findall(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+", text)))
+        return b"".join(map(self.words.__getitem__, re.findall(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+", text)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; control ids are left out, and so is the space that encoding puts first."""

@@ -8,57 +8,49 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+from tallerflow.llm.memory import Memory
+
+#: Words that a Python worker remembers at least.
+REMEMBERED_WORDS = 500_000
 
 #: Letters that the tokenizer lower-cases one by one and never joins with what follows, then plain punctuation.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
 
 
-class WordTokens(dict):
-    """Maps a word, as UTF-8 bytes without ASCII white space, to its ids as little-endian 32-bit integers."""
+class WordTokens:
+    """Encodes texts to ids, as little-endian 32-bit integers."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.parts: dict[str, bytes] = {}
+        self.words = Memory(self._word, REMEMBERED_WORDS)
+        self.letters = Memory(self._letters, REMEMBERED_WORDS // 2)
+        self.others = Memory(self._other, REMEMBERED_WORDS // 2)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.byte_level = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-            self.parts.clear()
+    def _word(self, word: bytes) -> bytes:
         text = word.decode()
         if plain := _PLAIN.fullmatch(text):
-            ids = self._letters(plain[1].lower()) + (self._part(plain[2]) if plain[2] else b"")
-        else:
-            ids = self._encode(text)
-        self[word] = ids
-        return ids
+            ids = self.letters[plain[1].lower()]
+            return ids + self.others[plain[2]] if plain[2] else ids
+        return self._other(text)
 
     def _letters(self, letters: str) -> bytes:
-        if (ids := self.parts.get(letters)) is None:
-            found = self.model.tokenize(letters.translate(self.letters))
-            ids = self.parts[letters] = np.array([t.id for t in found], "<u4").tobytes()
-        return ids
-
-    def _part(self, text: str) -> bytes:
-        if (ids := self.parts.get(text)) is None:
-            ids = self.parts[text] = self._encode(text)
-        return ids
+        tokens = self.model.tokenize(letters if letters.isascii() else letters.translate(self.byte_level))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _other(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text; null: none."""
-        return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
+        return b"".join(map(self.words.__getitem__, text.encode().split())) if text else b""
 
 
 @functools.cache
