@@ -36,7 +36,7 @@ def strip_sql(x: str) -> str:
 def nfkd_sql(x: str) -> str:
     """NFKD of a string (null -> empty string); ASCII text is returned as is,
     without the call, since decomposition leaves it unchanged."""
-    return (f"CASE WHEN {x} RLIKE '[^\\x00-\\x7F]' "
+    return (f"CASE WHEN {x} RLIKE '[^\\\\x00-\\\\x7F]' "
             f"THEN reflect('com.ibm.icu.text.Normalizer', 'decompose', {x}, true) "
             f"ELSE coalesce({x}, '') END")
 

@@ -2,71 +2,62 @@
 
 ``exact_quantiles`` finds order statistics by histogram refinement: each pass
 counts values per equal-width bucket of the current search range (a small
-aggregate), narrows the range to the bucket holding the wanted rank, and stops
-once the range holds few enough values to count them per distinct value.
+aggregate) and narrows the range to the values of the bucket holding the wanted
+rank, until they are all equal.
 Only bucket totals reach the Spark driver, never the values themselves, so one task
 never has to hold the whole column.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-SMALL_RANGE = 50_000
 
 
-def _value_at_rank(vals: DataFrame, rank: int, lo: float, hi: float, below: int) -> float:
-    """The rank-th (0-based) smallest value, knowing ``below`` values lie under ``lo``."""
-    while True:
-        in_range = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-        count = in_range.count()
-        if count <= SMALL_RANGE or lo == hi:
-            counts = in_range.groupBy("v").count().orderBy("v").collect()
-            seen = below
-            for row in counts:
-                seen += row["count"]
-                if seen > rank:
-                    return row["v"]
-            return counts[-1]["v"]
-        width = (hi - lo) / BUCKETS
-        bucket = F.least(F.floor((F.col("v") - lo) / width), F.lit(BUCKETS - 1)).cast("int")
-        totals = sorted(in_range.groupBy(bucket.alias("b")).count().collect(), key=lambda r: r["b"])
-        seen = below
-        for row in totals:
-            if seen + row["count"] > rank:
-                new_lo = lo + row["b"] * width
-                new_hi = hi if row["b"] == BUCKETS - 1 else math.nextafter(lo + (row["b"] + 1) * width, -math.inf)
-                lo, hi, below = new_lo, max(new_lo, new_hi), seen
-                break
-            seen += row["count"]
+def _values_at_ranks(vals: DataFrame, ranks: set[int], lo: float, hi: float) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of the ascending order, all narrowed down together.
+
+    A range is (smallest value, largest value, values below it).  The next one takes its ends from
+    the values of the chosen bucket, so a value never falls outside the range it was counted in.
+    """
+    ranges = dict.fromkeys(ranks, (lo, hi, 0))
+    while open_ranges := sorted({r for r in ranges.values() if r[0] < r[1]}):
+        v = F.col("v")
+        which = F.lit(None).cast("int")
+        bucket = F.lit(None).cast("int")
+        for i, (low, high, _) in enumerate(open_ranges):
+            inside = v.between(low, high)
+            place = F.floor((v - low) / (high - low) * BUCKETS).cast("int")
+            which, bucket = F.when(inside, i).otherwise(which), F.when(inside, place).otherwise(bucket)
+        totals = (vals.select("v", which.alias("i"), bucket.alias("b")).filter(F.col("i").isNotNull())
+                      .groupBy("i", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                      .orderBy("i", "b").collect())
+        for rank, current in ranges.items():
+            if current not in open_ranges:
+                continue
+            seen = current[2]
+            for row in totals:
+                if row["i"] == open_ranges.index(current):
+                    if seen + row["n"] > rank:
+                        ranges[rank] = (row["lo"], row["hi"], seen)
+                        break
+                    seen += row["n"]
+    return {rank: low for rank, (low, _, _) in ranges.items()}
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict[float, float | None]:
-    """Linear-interpolation quantiles (position q(n-1)) of the non-null, non-NaN values."""
-    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    """Linear-interpolation quantiles (position q(n-1)) of the finite values."""
+    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.abs("v") < float("inf"))
     stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = stats["n"]
     if not n:
         return {p: None for p in probs}
-    cache: dict[int, float] = {}
-
-    def at(rank: int) -> float:
-        if rank not in cache:
-            cache[rank] = _value_at_rank(vals, rank, stats["lo"], stats["hi"], 0)
-        return cache[rank]
-
-    out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        k = math.floor(pos)
-        frac = pos - k
-        low = at(k)
-        out[p] = low if frac == 0 else low + (at(min(k + 1, n - 1)) - low) * frac
-    return out
+    places = {p: divmod(p * (n - 1), 1) for p in probs}
+    ranks = {min(int(k) + up, n - 1) for k, _ in places.values() for up in (0, 1)}
+    at = _values_at_ranks(vals, ranks, stats["lo"], stats["hi"])
+    return {p: at[int(k)] + (at[min(int(k) + 1, n - 1)] - at[int(k)]) * part for p, (k, part) in places.items()}
 
 
 def equal_width_histogram(values: DataFrame, measure: str, col: str, bins: int) -> DataFrame:
@@ -84,8 +75,14 @@ def equal_width_histogram(values: DataFrame, measure: str, col: str, bins: int)
                            .otherwise(F.col("a") + F.col("bin") * width).alias("upper")))
     binned = v.withColumn("_a", bounds.select("a").scalar()).withColumn("_b", bounds.select("b").scalar())
     a, b = F.col("_a"), F.col("_b")
-    binned = binned.withColumn("bin", F.when(a == b, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("x") - a) / ((b - a) / bins)) + 1, F.lit(bins))).cast("int"))
+    # Division can land one bin off at an edge, so the published edges decide.
+    step = (b - a) / bins
+    near = F.least(F.floor((F.col("x") - a) / step) + 1, F.lit(bins))
+    binned = binned.withColumn("_near", F.when(a == b, F.lit(1)).otherwise(near).cast("int"))
+    near = F.col("_near")
+    binned = binned.withColumn("bin", F.when((near > 1) & (F.col("x") < a + (near - 1) * step), near - 1)
+                               .when((near < bins) & (F.col("x") >= a + near * step) & (a < b), near + 1)
+                               .otherwise(near))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     return (grid.join(counts, "bin", "left")
                 .select("measure", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count")))

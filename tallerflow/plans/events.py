@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallerflow.columns import CORRECTIVE, EVENT_TIME, KIND, PLATE
-from tallerflow.functions.numeric import utc_month_start
+from tallerflow.columns import CORRECTIVE, EVENT_TIME, KIND, ORDER_ID, PLATE
+from tallerflow.functions.numeric import MICROS_PER_DAY, utc_month_start
 from tallerflow.functions.privacy import pseudonym
-from tallerflow.operators.events import add_token_sets, corrective_rows, form_events
+from tallerflow.functions.text import MISSING, pipe_tokens
+from tallerflow.operators.events import DAY, US, add_token_sets, corrective_rows, form_events
 from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.common import base_orders
+from tallerflow.session import materialize
 from tallerflow.sources.tables import read_orders
 
 EVENT_COLUMNS = [
@@ -63,6 +65,44 @@ def event_measures_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "keyword_motor", "keyword_freno", "keyword_bateria", "tiene_uuid_gestion_evento")
 
 
+def workshop_rework_rate(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per workshop: events, and those followed by another of the same bus and system within ``days`` whole days.
+
+    A high share points to repairs that did not hold.  An event takes workshop and system from its earliest
+    order that names one; MISSING is no system, so such events are never reworked and rework none.
+    """
+    def earliest(column: str):
+        named = F.col(column) != MISSING
+        first = F.min(F.when(named, F.struct(US, ORDER_ID, column)))[column]
+        return F.coalesce(first, F.lit(MISSING)).alias(column)
+
+    ev = event_rows(spark, data_dir).groupBy(PLATE, DAY).agg(
+        F.min(US).alias(US), earliest("taller_planta_norm"), earliest("sistema_componente_norm"))
+    following = F.lead(US).over(Window.partitionBy(PLATE, "sistema_componente_norm").orderBy(US))
+    reworked = (F.col("sistema_componente_norm") != MISSING) & (following - F.col(US) < (days + 1) * MICROS_PER_DAY)
+    return (ev.withColumn("again", F.coalesce(reworked, F.lit(False)))
+              .groupBy("taller_planta_norm").agg(F.count(F.lit(1)).alias("events"), F.count_if("again").alias("reworked"))
+              .withColumn("rework_rate", F.col("reworked") / F.col("events")))
+
+
+def part_replacement_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per part code: uses, buses and the days between successive uses on one bus.
+
+    ``ratio_to_peers`` compares the code's median with the median of all codes' medians; well below 1 marks a
+    part that is replaced early.  Several orders of a bus and day are one use.
+    """
+    uses = events(spark, data_dir, with_sets=True).select(
+        PLATE, US, F.explode(pipe_tokens("repuestos_codigo_texto_evento")).alias("repuesto_codigo"))
+    before = F.lag(US).over(Window.partitionBy("repuesto_codigo", PLATE).orderBy(US))
+    days = (F.col(US) - before) / float(MICROS_PER_DAY)
+    codes = materialize(uses.withColumn("days", days).groupBy("repuesto_codigo").agg(
+        F.count(F.lit(1)).alias("uses"), F.count_if(F.col("days").isNull()).alias("buses"),
+        F.count("days").alias("intervals"), F.avg("days").alias("mean_days"),
+        F.median("days").alias("median_days"), F.min("days").alias("min_days")), "part_intervals")
+    peers = codes.agg(F.median("median_days")).scalar()
+    return codes.withColumn("ratio_to_peers", F.try_divide("median_days", peers))
+
+
 def orders_per_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executed orders, corrective orders, events and mean event gap per bus."""
     base = base_orders(spark, data_dir).filter(F.col(PLATE).isNotNull())
