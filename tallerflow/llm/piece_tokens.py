@@ -48,6 +48,7 @@ class PieceTokens:
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("tokens of this model reach over spaces")
+        self.joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.plain = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
         for value, i in enumerate(self.bytes):
             self.plain[i] = bytes([value])
@@ -98,6 +99,9 @@ class PieceTokens:
 
     def _encode(self, text: str) -> bytes:
         """Ids of a word and the run of spaces before it, if any."""
+        if len(text) > 2 and text[-2:] not in self.joined:
+            # No token joins the last two characters (mostly a full stop or comma after a word).
+            return self.words[text[:-1]] + self.words[text[-1]]
         word = text.lstrip(SPACE)
         spaces = len(text) - len(word)
         if spaces < 2:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from operator import attrgetter
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,6 +21,8 @@ REMEMBERED_WORDS = 500_000
 #: Letters that the tokenizer lower-cases one by one and never joins with what follows, then plain punctuation.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
 
+_ID = attrgetter("id")
+
 
 class WordTokens:
     """Encodes texts to ids, as little-endian 32-bit integers."""
@@ -42,7 +45,7 @@ class WordTokens:
 
     def _letters(self, letters: str) -> bytes:
         tokens = self.model.tokenize(letters if letters.isascii() else letters.translate(self.byte_level))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return struct.pack(f"<{len(tokens)}I", *map(_ID, tokens))
 
     def _other(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
