@@ -6,13 +6,13 @@ compared by cosine in double precision.  A pair that meets in several cells coun
 links are counted without writing pairs down.  Cells with very many vectors are cut into blocks, and each
 block meets each other one.
 
-The search is approximate: pairs at a cosine of 0.95 are found with a probability above 0.99, closer ones
+The search is approximate: pairs at a cosine of 0.95 are found with a probability of about 0.99, closer ones
 nearly always, and no pair below the limit is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,12 @@ from tallerflow.session import materialize
 from tallerflow.sources.tables import read_table
 
 SIMILARITY = 0.95
-TABLES = 12
+TABLES = 14
 PARTS = 2
-WIDTH = 1.7
+WIDTH = 1.5
 SEED = 11
 BLOCK_VECTORS = 512
+BUCKET_VECTORS = 4096
 
 
 def _lowest_linked(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -43,27 +44,42 @@ def _lowest_linked(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _count_links(similarity: float):
+def _count_cell(cell: int, ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, keys: np.ndarray, side: np.ndarray | None,
+                similarity: float) -> pd.DataFrame | None:
     """Links of the vectors that share a cell, leaving out pairs that also share a cell with a smaller key."""
+    linked = vectors @ vectors.T >= similarity
+    if side is not None:
+        linked &= side[:, None] != side
+    np.fill_diagonal(linked, False)
+    if not linked.any():
+        return None
+    smaller = np.where(keys < cell, keys, np.iinfo(np.int64).max)
+    common, times = np.unique(smaller[smaller < np.iinfo(np.int64).max], return_counts=True)
+    common = common[times > 1]
+    earlier = np.zeros((len(ids), len(common)), np.float32)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, smaller), len(common) - 1)
+        row, column = np.nonzero(common[place] == smaller)
+        earlier[row, place[row, column]] = 1
+    counted = linked & (earlier @ earlier.T == 0)
+    found = pd.DataFrame({"vec_id": ids, "links": counted @ weights, "low": _lowest_linked(ids, linked)})
+    return found[linked.any(axis=1)]
+
+
+def _count_links(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Counts links in every cell of a bucket; with two different blocks, only links between them."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, weights, blocks = (rows[c].to_numpy() for c in ("vec_id", "weight", "block"))
-        vectors, keys = np.stack(rows["unit"].to_numpy()), np.stack(rows["keys"].to_numpy())
-        linked = vectors @ vectors.T >= similarity
-        if rows["low"].iat[0] != rows["high"].iat[0]:
-            linked &= blocks[:, None] != blocks
-        np.fill_diagonal(linked, False)
-        smaller = np.where(keys < rows["cell"].iat[0], keys, np.iinfo(np.int64).max)
-        common, times = np.unique(smaller[smaller < np.iinfo(np.int64).max], return_counts=True)
-        earlier = np.zeros((len(ids), (times > 1).sum()), np.float32)
-        if earlier.size:
-            common = common[times > 1]
-            place = np.minimum(np.searchsorted(common, smaller), len(common) - 1)
-            row, column = np.nonzero(common[place] == smaller)
-            earlier[row, place[row, column]] = 1
-        counted = linked & (earlier @ earlier.T == 0)
-        found = pd.DataFrame({"vec_id": ids, "links": counted @ weights, "low": _lowest_linked(ids, linked)})
-        return found[linked.any(axis=1)]
+        rows = rows.sort_values("cell")
+        cells, ids, weights, blocks = (rows[c].to_numpy() for c in ("cell", "vec_id", "weight", "block"))
+        keys = np.stack(rows["keys"].to_numpy())
+        starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
+        units = rows["unit"].to_numpy()
+        out = [pd.DataFrame({"vec_id": [], "links": [], "low": []}, dtype="int64")]
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            side = blocks[a:b] if rows["low"].iat[0] != rows["high"].iat[0] else None
+            out.append(_count_cell(cells[a], ids[a:b], weights[a:b], np.stack(units[a:b]), keys[a:b], side, similarity))
+        return pd.concat(out)
 
     return count
 
@@ -101,12 +117,16 @@ def similar_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, table
     hashed = materialize(hashed, "lattice_cells")
     entered = hashed.select("vec_id", F.explode(F.array_distinct("keys")).alias("cell"))
     cells = entered.groupBy("cell").agg(F.count("*").alias("vectors")).where("vectors > 1") \
-        .select("cell", F.ceil(F.col("vectors") / BLOCK_VECTORS).alias("blocks"))
+        .select("cell", "vectors", F.ceil(F.col("vectors") / BLOCK_VECTORS).alias("blocks"))
+    cells = materialize(cells, "shared_cells")
+    # Most cells hold a few vectors, so one call handles a bucket of them; a cell of several blocks has its own.
+    buckets = -(-(cells.agg(F.sum("vectors")).first()[0] or 1) // BUCKET_VECTORS)
     members = hashed.select("*", F.explode(F.array_distinct("keys")).alias("cell")).join(cells, "cell") \
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = members.groupBy("cell", "low", "high").applyInPandas(_count_links(similarity), "vec_id long, links long, low long")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other"),
+                      "bucket": F.when(F.col("blocks") == 1, F.pmod("cell", F.lit(buckets))).otherwise(F.col("cell"))})
+    links = members.groupBy("bucket", "low", "high").applyInPandas(_count_links(similarity), "vec_id long, links long, low long")
     links = materialize(links, "vector_links")
     counted = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("low").alias("b")))
