@@ -27,7 +27,9 @@ from tallerflow.llm.memory import Memory
 from tallerflow.sources.tables import read_table
 
 #: Words and token pairs that a Python worker remembers at least.
-REMEMBERED = 500_000
+REMEMBERED = 120_000
+#: Rows that a task handles at a time.
+STEP_ROWS = 1000
 SPACE = "▁"
 
 
@@ -132,6 +134,10 @@ def piece_tokens(path: str) -> PieceTokens:
     return PieceTokens(path)
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, STEP_ROWS) for batch in batches for at in range(0, batch.num_rows, STEP_ROWS))
+
+
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit integers, the end id last) of each row's whole ``text``.
 
@@ -142,7 +148,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = piece_tokens(model_path)
         end = np.array([tokens.end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in _steps(batches):
             ids = [tokens.encode(text) + end for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -155,7 +161,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = piece_tokens(model_path)
-        for batch in batches:
+        for batch in _steps(batches):
             ids = [np.frombuffer(i.as_buffer(), "<u4") for i in batch["ids"]]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["ids"], pa.array([tokens.decode(i) for i in ids], pa.string()),
