@@ -33,7 +33,7 @@ from tallerflow.sources.tables import read_table
 
 END_ID = 1
 #: A file is closed at so many ids; one document is never split.
-FILE_IDS = 1 << 24
+FILE_IDS = 1 << 23
 ENDING = b"EFTK"
 _HEAD = struct.Struct("<4sHHqqqqq")
 VERSION = 1

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallerflow.llm.memory import Memory
 
 #: Words that a Python worker remembers at least.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 #: Letters that the tokenizer lower-cases one by one and never joins with what follows, then plain punctuation.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
