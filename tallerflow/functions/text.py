@@ -3,9 +3,9 @@
 ``canonical_text`` gives the upper-case ASCII form used for every category and
 free-text comparison; ``nested_text`` is the lighter form used inside nested
 part and supply lists (accents kept).  Both are Spark SQL expressions.
-Unicode compatibility decomposition (NFKD) comes from the ICU library that
-ships with Spark, called through the built-in ``reflect`` function, so no
-value ever leaves the JVM.
+Unicode compatibility decomposition (NFKD) works through tables that Python's
+``unicodedata`` gives when a plan is built.  The expressions are deterministic,
+so filters that follow them still reach the scan.
 
 The ``*_sql`` builders take a SQL expression and return SQL text; the Column
 helpers take a column name.
@@ -13,6 +13,10 @@ helpers take a column name.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,11 +37,33 @@ def strip_sql(x: str) -> str:
     return f"regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', '')"
 
 
-def nfkd_sql(x: str) -> str:
-    """NFKD of a string (null -> empty string); ASCII text is returned as is,
-    without the call, since decomposition leaves it unchanged."""
+@functools.cache
+def _ascii_forms() -> dict[str, str]:
+    """ASCII part of the compatibility decomposition (NFKD) of every other character that has one."""
+    chars = (chr(c) for c in range(0x80, sys.maxunicode + 1))
+    forms = {c: unicodedata.normalize("NFKD", c).encode("ascii", "ignore").decode()
+             for c in chars if unicodedata.decomposition(c)}
+    return {c: form for c, form in forms.items() if form}
+
+
+@functools.cache
+def _ascii_tables() -> tuple[str, str, str, str]:
+    """SQL literals: characters with a one-character form, these forms in the same order, a pattern of the
+    characters with a longer form, and these with their forms as ``str_to_map`` text."""
+    forms = _ascii_forms()
+    single = {c: form for c, form in forms.items() if len(form) == 1}
+    longer = {c: form for c, form in forms.items() if len(form) > 1}
+    return (lit_sql("".join(single)), lit_sql("".join(single.values())), lit_sql(f"[{''.join(longer)}]"),
+            lit_sql("\n".join(f"{c}\t{form}" for c, form in longer.items())))
+
+
+def ascii_sql(x: str) -> str:
+    """The ASCII characters of a string's NFKD (null -> empty string); ASCII text is returned as is."""
+    single, forms, longer, longer_forms = _ascii_tables()
+    spelled = (f"CASE WHEN {x} RLIKE {longer} THEN array_join(transform(split({x}, ''), c -> "
+               f"coalesce(try_element_at(str_to_map({longer_forms}, '\n', '\t'), c), c)), '') ELSE {x} END")
     return (f"CASE WHEN {x} RLIKE '[^\\\\x00-\\\\x7F]' "
-            f"THEN reflect('com.ibm.icu.text.Normalizer', 'decompose', {x}, true) "
+            f"THEN regexp_replace(translate({spelled}, {single}, {forms}), '[^\\\\x00-\\\\x7F]', '') "
             f"ELSE coalesce({x}, '') END")
 
 
@@ -45,8 +71,7 @@ def canonical_sql(x: str) -> str:
     """null -> MISSING; NFKD and drop non-ASCII; upper-case; every run of
     characters other than A-Z, 0-9, '+' and space -> one space (line breaks
     included); collapse spaces; trim; empty -> MISSING."""
-    s = f"regexp_replace({nfkd_sql(x)}, '[^\\\\x00-\\\\x7F]', '')"
-    s = f"regexp_replace(upper({s}), '[^A-Z0-9+ ]+', ' ')"
+    s = f"regexp_replace(upper({ascii_sql(x)}), '[^A-Z0-9+ ]+', ' ')"
     s = f"trim(regexp_replace({s}, ' {{2,}}', ' '))"
     return f"coalesce(nullif({s}, ''), '{MISSING}')"
 

@@ -32,7 +32,7 @@ def kept_values_map(df: DataFrame, spec: dict[str, int], order_col: str,
     k_of_field = F.element_at(F.create_map(*[x for c, k in spec.items()
                                              for x in (F.lit(c), F.lit(k))]), F.col("field"))
     rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("first")))
-    kept = (counts.withColumn("rank", rank).filter(F.col("rank") <= k_of_field)
+    kept = (counts.withColumn("rank", rank).filter((F.col("rank") <= max(spec.values())) & (F.col("rank") <= k_of_field))
             .groupBy("field").agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("ranked"))
             .select("field", F.transform("ranked", lambda r: r["value"]).alias("values")))
     return kept.agg(F.map_from_entries(F.collect_list(F.struct("field", "values")))).scalar()
