@@ -19,7 +19,8 @@ from tallerflow.operators.features import feature_table
 from tallerflow.plans import events as ev_plans
 from tallerflow.plans import ingest, reports
 from tallerflow.plans.common import base_orders
-from tallerflow.sources.tables import ROW_ORDER
+from tallerflow.sources.dumps import classify_lines, quarantine
+from tallerflow.sources.tables import ROW_ORDER, stored_paths
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -69,7 +70,7 @@ def run_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
     Reads the event table written by ``run_event_table`` (run first when absent)."""
     events_path = os.path.join(out_dir, "events")
-    if not os.path.exists(events_path):
+    if not stored_paths(spark, os.path.join(events_path, "_SUCCESS")):
         run_event_table(spark, data_dir, out_dir)
     events = spark.read.parquet(events_path).withColumn("_us", F.unix_micros(EVENT_TIME))
     ft = feature_table(events).drop("_rn", "_us")
@@ -97,35 +98,37 @@ def run_anonymized_events(spark: SparkSession, data_dir: str, out_dir: str, salt
     _write(ev_plans.anonymize_event_history(spark, data_dir, salt), os.path.join(out_dir, "events_anonymized"))
 
 
-def run_upsert(spark: SparkSession, data_dir: str, table_dir: str) -> str:
-    """Merge the dump lines into the order state kept under ``table_dir``.
+def _versions(spark: SparkSession, table_dir: str, inside: str = "") -> list[int]:
+    """Numbers of the snapshots under ``table_dir``; with ``inside``, of those that hold this file."""
+    found = stored_paths(spark, os.path.join(table_dir, "v=*", inside) if inside else os.path.join(table_dir, "v=*"))
+    folders = [status.getPath().getParent() if inside else status.getPath() for status in found]
+    return [int(folder.getName().removeprefix("v=")) for folder in folders]
+
 
-    The state is kept as numbered snapshots (``v=<n>``) plus a ``CURRENT``
-    pointer written last, so a stop at any point leaves the previous snapshot
-    current and a rerun simply redoes the merge.  Each state row keeps the
-    winning line's (received_at, line_id); a line only replaces a row when it is
-    later, so applying the same lines twice changes nothing.
+def run_upsert(spark: SparkSession, data_dir: str, table_dir: str) -> str:
+    """Merge the dump lines into the order state kept under ``table_dir``; returns the new snapshot's path.
+
+    The state is kept as numbered snapshots (``v=<n>``).  The latest one that
+    was written to its end is current, so a stop at any point leaves the
+    previous snapshot current and a rerun simply redoes the merge.  Each state
+    row keeps the winning line's (received_at, line_id); a line only replaces a
+    row when it is later, so applying the same lines twice changes nothing.
+    Invalid lines go to ``quarantine/v=<n>``.
     """
-    os.makedirs(table_dir, exist_ok=True)
-    pointer = os.path.join(table_dir, "CURRENT")
-    current = open(pointer).read().strip() if os.path.exists(pointer) else None
-    changes = ingest.order_changes(ingest.dump_lines(spark, data_dir))
-    if current:
-        state = spark.read.parquet(os.path.join(table_dir, current))
-        merged = ingest.merge_newer(state, changes)
-        version = int(current.split("=")[1]) + 1
+    lines = ingest.dump_lines(spark, data_dir)
+    changes = ingest.order_changes(lines)
+    complete = _versions(spark, table_dir, "_SUCCESS")
+    if complete:
+        state = spark.read.parquet(os.path.join(table_dir, f"v={max(complete)}"))
     else:
-        merged = ingest.merge_newer(ingest.start_state(spark, data_dir)
-                                    .withColumn("last_line_id", F.lit(None).cast("bigint"))
-                                    .withColumn("last_received_at", F.lit(None).cast("timestamp")), changes)
-        version = 0
-    target = f"v={version}"
-    _write(merged, os.path.join(table_dir, target))
-    tmp = pointer + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write(target)
-    os.replace(tmp, pointer)
-    return os.path.join(table_dir, target)
+        state = (ingest.start_state(spark, data_dir)
+                 .withColumn("last_line_id", F.lit(None).cast("bigint"))
+                 .withColumn("last_received_at", F.lit(None).cast("timestamp")))
+    target = f"v={max(_versions(spark, table_dir), default=-1) + 1}"
+    _write(quarantine(classify_lines(lines)), os.path.join(table_dir, "quarantine", target))
+    path = os.path.join(table_dir, target)
+    _write(ingest.merge_newer(state, changes), path)
+    return path
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, empresa_id: str = "VOY",

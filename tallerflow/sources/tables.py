@@ -85,6 +85,12 @@ SCHEMAS = {
 ROW_ORDER = "_row_order"
 
 
+def stored_paths(spark: SparkSession, pattern: str) -> list:
+    """Hadoop file statuses of the paths that match ``pattern``, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

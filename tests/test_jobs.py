@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallerflow.plans import jobs
+from tallerflow.plans import ingest, jobs
 from tallerflow.plans.streams import STREAM_DAILY_EVENTS_SQL
+from tallerflow.sources.dumps import classify_lines
 from tallerflow.streaming import dumps as stream
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -44,3 +45,22 @@ def test_daily_events_stream_restart(spark, data_root, tmp_path):
     con = duck(data)
     assert_same_rows(spark_rows(got), duck_rows(con, STREAM_DAILY_EVENTS_SQL),
                      ["placa_patente", "fecha_evento", "orders", "lines"])
+
+
+def test_merged_state_survives_restart_and_incomplete_snapshots(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.01")
+    table = str(tmp_path / "state")
+    columns = ["firebase_id", "source", "placa_patente", "estado", "last_line_id"]
+    first = jobs.run_upsert(spark, data, table)
+    # A snapshot that a stopped run left behind is neither read nor overwritten.
+    os.makedirs(os.path.join(table, "v=1"))
+    second = jobs.run_upsert(spark.newSession(), data, table)
+    assert (os.path.basename(first), os.path.basename(second)) == ("v=0", "v=2")
+    before, after = spark.read.parquet(first), spark.read.parquet(second)
+    assert after.exceptAll(before).count() == before.exceptAll(after).count() == 0
+    current = after.where("not deleted").select(columns)
+    want = ingest.upsert_order_changes(spark, data).select(columns)
+    assert current.exceptAll(want).count() == want.exceptAll(current).count() == 0
+    held = spark.read.parquet(os.path.join(table, "quarantine", "v=2"))
+    parsed = classify_lines(ingest.dump_lines(spark, data)).where("status = 'invalid'")
+    assert held.count() == parsed.count() > 0
