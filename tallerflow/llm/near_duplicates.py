@@ -9,9 +9,12 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
    values that no other document retains are not listed at all.  Passages that very many documents
    hold are common, so they hardly ever reach the lists.
 3. Lists tie documents into loose groups, found as connected components with one tie a member.
-4. Within a loose group, blocks of bounded size meet each other.  Sketches of both documents give an
-   estimate for the pair, and pairs that pass it are confirmed on the full sets.  A block returns ties
+4. Within a loose group, documents meet in blocks of bounded size.  Sketches of both documents give an
+   estimate for the pair, and pairs that pass it are confirmed on the full sets.  Two blocks return ties
    of a spanning forest, never all pairs.
+5. The blocks of a large group first meet along a tree, which ties nearly all of a large set of copies
+   together at a cost that grows with its size.  Only documents left outside the group's largest component
+   then meet the whole group, so no link is lost.
 
 The sketch bounds are set 4.5 standard deviations below the expected overlap: a link is missed with a
 probability under one in 100,000, and none is reported that the full sets do not confirm.
@@ -26,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallerflow.llm.components import connected_components
@@ -40,6 +43,8 @@ DEVIATIONS = 4.5
 #: Documents and shingles of a block; two blocks meet in one task.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1 << 20
+#: Blocks that a block of a large group has below it in the tree of blocks.
+BRANCHES = 8
 
 
 def _least_overlap(size: int, similarity: float) -> int:
@@ -96,11 +101,14 @@ def _estimate(own: np.ndarray, others: np.ndarray, sizes: np.ndarray, size: int)
     return (shared & (rank <= size)).sum(axis=1) / union
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | None = None, similarity: float = SIMILARITY,
-              size: int = SKETCH_SIZE) -> list[tuple[int, int]]:
-    """A spanning forest of the links among ``sets``; with ``side``, only of links between its two values."""
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], components: np.ndarray, side: np.ndarray | None = None,
+              similarity: float = SIMILARITY, size: int = SKETCH_SIZE) -> list[tuple[int, int]]:
+    """Links among ``sets`` that tie ``components`` together, as a spanning forest.
+
+    With ``side``, only links between its two values count.
+    """
     count = len(sets)
-    root = np.arange(count)
+    root = components.copy()
     lengths = np.array([len(s) for s in sets])
     lows = np.full((count, size), np.iinfo(np.uint64).max, np.uint64)
     for row, own in zip(lows, sets, strict=True):
@@ -130,31 +138,72 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | None =
     return out
 
 
-def _confirmed_links(documents: DataFrame, groups: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
-    """``a``, ``b``: links between documents of a loose group, confirmed on their full sets."""
-    total = groups.join(sizes, "doc_id").groupBy("group").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    members = groups.join(total, "group").withColumn("block", block)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
-    # A block meets itself and every other block of its group.
-    pairs = texts.select(
-        "group", "doc_id", "text", "block",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")) \
+def _blocks() -> Column:
+    """Blocks that the grouped documents need."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def _tree_meetings(members: DataFrame) -> DataFrame:
+    """``members`` with ``block`` and the blocks it meets: itself, the one above it and those below it."""
+    blocks = members.groupBy("group").agg(_blocks().alias("blocks"))
+    below = F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda i: F.col("block") * BRANCHES + i)
+    above = F.floor(F.col("block") / BRANCHES)
+    return members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))) \
+        .withColumn("others", F.array_distinct(F.concat(F.array("block", above), F.filter(below, lambda b: b < F.col("blocks"))))) \
+        .withColumn("component", F.col("doc_id"))
+
+
+def _other_meetings(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The meetings that the tree of blocks left out and that may still tie components of a group together.
+
+    Documents of a group's largest component have the first blocks and meet only the other documents, which
+    meet all blocks.
+    """
+    # Up to two blocks have all met.
+    large = members.groupBy("group").agg(_blocks().alias("blocks")).where("blocks > 2").select("group")
+    known = members.join(large, "group").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    largest = known.groupBy("group", "component").agg(F.count("*").alias("documents")) \
+        .groupBy("group").agg(F.max(F.struct("documents", "component")).alias("most"), F.count("*").alias("components")) \
+        .where("components > 1").select("group", F.col("most.component").alias("largest"))
+    known = known.join(largest, "group").withColumn("inside", F.col("component") == F.col("largest"))
+    blocks = known.groupBy("group", "inside").agg(_blocks().alias("blocks")).groupBy("group").agg(
+        F.max(F.when(F.col("inside"), F.col("blocks"))).alias("first"), F.max(F.when(~F.col("inside"), F.col("blocks"))).alias("rest"))
+    place = F.xxhash64("doc_id")
+    return known.join(blocks, "group") \
+        .withColumn("block", F.when(F.col("inside"), F.pmod(place, F.col("first"))).otherwise(F.col("first") + F.pmod(place, F.col("rest")))) \
+        .withColumn("others", F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(F.lit(0)), F.col("first") + F.col("rest") - 1))
+
+
+def _confirmed_links(documents: DataFrame, meetings: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``a``, ``b``: links between documents whose blocks meet, confirmed on their full sets."""
+    pairs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(meetings, "doc_id") \
+        .select("group", "doc_id", "text", "component", "block", F.explode("others").alias("other")) \
         .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "doc_id", "text")
+                "block", "component", "doc_id", "text")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"])
         sets = list(shingle_sets(rows["text"].tolist()))
         full = np.array([len(s) > 0 for s in sets], bool)
         side = rows["block"].to_numpy()[full] if rows["low"].iat[0] != rows["high"].iat[0] else None
-        found = link_sets(rows["doc_id"].to_numpy()[full], [s for s in sets if len(s)], side, similarity)
+        found = link_sets(rows["doc_id"].to_numpy()[full], [s for s in sets if len(s)], rows["component"].to_numpy()[full],
+                          side, similarity, size)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return pairs.groupBy("group", "low", "high").applyInPandas(link, "a long, b long")
 
 
+def _linked_components(documents: DataFrame, members: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``node``, ``component`` of all linked documents in loose groups."""
+    components = connected_components(_confirmed_links(documents, _tree_meetings(members), similarity, size))
+    others = materialize(_other_meetings(members, components), "meetings")
+    if others.isEmpty():
+        return components
+    more = _confirmed_links(documents, others, similarity, size)
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``similarity``.
 
@@ -170,9 +219,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, sketch
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
     chosen = filled.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi") \
         .dropDuplicates(["doc_id", "digest"])
-    groups = materialize(_loose_groups(chosen, sketch_size, similarity), "loose_groups")
     sizes = chosen.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
-    components = connected_components(_confirmed_links(documents, groups, sizes, similarity))
+    members = materialize(_loose_groups(chosen, sketch_size, similarity).join(sizes, "doc_id"), "loose_groups")
+    components = _linked_components(documents, members, similarity, sketch_size)
     classes = classes.join(components, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("component_id"))
     return rows.join(classes, "digest", "left").select(

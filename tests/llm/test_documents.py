@@ -64,7 +64,10 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_equal_brute_force(documents, empty):
+@pytest.mark.parametrize("block", [2, near_duplicates.BLOCK_DOCUMENTS])
+def test_near_duplicates_equal_brute_force(documents, empty, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(near_duplicates, "BRANCHES", 2 if block == 2 else near_duplicates.BRANCHES)
     rows = made_up_texts()
     found = near_duplicates.near_duplicates(documents).collect()
     assert Counter((r.doc_id, r.n_shingles) for r in found) == Counter((i, len(shingles(t))) for i, t in rows)
