@@ -215,14 +215,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, sketch
     a document with an id has the same set.
     """
     rows = materialize(sketches(documents, sketch_size), "sketches")
-    filled = rows.where("digest is not null")
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
-    chosen = filled.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi") \
-        .dropDuplicates(["doc_id", "digest"])
+    # Equal digests mean equal sketches, so a class has that of any of its rows.
+    chosen = materialize(rows.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .where("doc_id is not null"), "classes")
     sizes = chosen.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     members = materialize(_loose_groups(chosen, sketch_size, similarity).join(sizes, "doc_id"), "loose_groups")
     components = _linked_components(documents, members, similarity, sketch_size)
-    classes = classes.join(components, "node", "left") \
+    classes = chosen.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("component_id"))
     return rows.join(classes, "digest", "left").select(
         "doc_id", "n_shingles",
