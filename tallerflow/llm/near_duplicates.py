@@ -175,9 +175,9 @@ def _other_meetings(members: DataFrame, components: DataFrame) -> DataFrame:
         .withColumn("others", F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(F.lit(0)), F.col("first") + F.col("rest") - 1))
 
 
-def _confirmed_links(documents: DataFrame, meetings: DataFrame, similarity: float, size: int) -> DataFrame:
+def _confirmed_links(texts: DataFrame, meetings: DataFrame, similarity: float, size: int) -> DataFrame:
     """``a``, ``b``: links between documents whose blocks meet, confirmed on their full sets."""
-    pairs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(meetings, "doc_id") \
+    pairs = texts.join(meetings, "doc_id") \
         .select("group", "doc_id", "text", "component", "block", F.explode("others").alias("other")) \
         .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "block", "component", "doc_id", "text")
@@ -194,13 +194,13 @@ def _confirmed_links(documents: DataFrame, meetings: DataFrame, similarity: floa
     return pairs.groupBy("group", "low", "high").applyInPandas(link, "a long, b long")
 
 
-def _linked_components(documents: DataFrame, members: DataFrame, similarity: float, size: int) -> DataFrame:
+def _linked_components(texts: DataFrame, members: DataFrame, similarity: float, size: int) -> DataFrame:
     """``node``, ``component`` of all linked documents in loose groups."""
-    components = connected_components(_confirmed_links(documents, _tree_meetings(members), similarity, size))
+    components = connected_components(_confirmed_links(texts, _tree_meetings(members), similarity, size))
     others = materialize(_other_meetings(members, components), "meetings")
     if others.isEmpty():
         return components
-    more = _confirmed_links(documents, others, similarity, size)
+    more = _confirmed_links(texts, others, similarity, size)
     return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
@@ -221,7 +221,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, sketch
         .where("doc_id is not null"), "classes")
     sizes = chosen.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     members = materialize(_loose_groups(chosen, sketch_size, similarity).join(sizes, "doc_id"), "loose_groups")
-    components = _linked_components(documents, members, similarity, sketch_size)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id", "left_semi")
+    components = _linked_components(materialize(texts, "member_texts"), members, similarity, sketch_size)
     classes = chosen.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left") \
         .select("digest", F.coalesce("component", "node").alias("component_id"))
     return rows.join(classes, "digest", "left").select(
