@@ -101,9 +101,10 @@ class PieceTokens:
 
     def _encode(self, text: str) -> bytes:
         """Ids of a word and the run of spaces before it, if any."""
-        if len(text) > 2 and text[-2:] not in self.joined:
-            # No token joins the last two characters (mostly a full stop or comma after a word).
-            return self.words[text[:-1]] + self.words[text[-1]]
+        cuts = [at for at in range(1, len(text)) if text[at - 1 : at + 1] not in self.joined]
+        if cuts:
+            # No token goes over a cut (mostly before a full stop or comma), so words share what lies between them.
+            return b"".join([self.words[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)])
         word = text.lstrip(SPACE)
         spaces = len(text) - len(word)
         if spaces < 2:

@@ -195,6 +195,17 @@ def test_encoders_equal_their_libraries(tokenizer_path):
         assert pieces.decode(ids) == library.decode(ids.tolist())
 
 
+@pytest.mark.parametrize("signs", ["0123456789", "天地玄黄宇宙洪荒日月", "กขคงจฉชซ", "1a天.ก"])
+def test_long_words_equal_the_library(signs):
+    """Unspaced text is a single word, however long it is."""
+    rng = random.Random(6)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    word = "".join(rng.choice(signs) for _ in range(5000))
+    pieces, library = piece_tokens.PieceTokens(model), SentencePieceProcessor(model_file=model)
+    for text in (word, f"a   {word} b"):
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text)
+
+
 def test_piece_round_trip_over_odd_rows(documents, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = piece_tokens.decode_pieces(piece_tokens.encode_pieces(documents, model), model).collect()
