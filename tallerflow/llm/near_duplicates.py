@@ -88,8 +88,8 @@ def _loose_groups(classes: DataFrame, size: int, similarity: float) -> DataFrame
     return connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
 
 
-def _estimate(own: np.ndarray, others: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
-    """Jaccard similarity of a document and each of ``others`` from the ``size`` smallest values of both.
+def _estimate(own: np.ndarray, others: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of a document and each of ``others`` from the smallest values of both, up to ``limits``.
 
     ``others`` has a sorted sketch in each row, filled up with the largest value.
     """
@@ -97,8 +97,8 @@ def _estimate(own: np.ndarray, others: np.ndarray, sizes: np.ndarray, size: int)
     shared = own[np.minimum(place, len(own) - 1)] == others
     shared &= np.arange(others.shape[1]) < sizes[:, None]
     rank = np.arange(1, others.shape[1] + 1) + place - np.cumsum(shared, axis=1) + shared
-    union = np.minimum(size, len(own) + sizes - shared.sum(axis=1))
-    return (shared & (rank <= size)).sum(axis=1) / union
+    union = np.minimum(limits, len(own) + sizes - shared.sum(axis=1))
+    return (shared & (rank <= limits[:, None])).sum(axis=1) / union
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], components: np.ndarray, side: np.ndarray | None = None,
@@ -114,7 +114,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], components: np.ndarray, s
     for row, own in zip(lows, sets, strict=True):
         row[: min(size, len(own))] = own[:size]
     kept = np.minimum(lengths, size)
-    slack = np.where(lengths > size, DEVIATIONS * math.sqrt(similarity * (1 - similarity) / size), 1e-9)
+    least = _least_overlap(size, similarity) / size
     out = []
     for i in range(count):
         near = (root[i + 1:] != root[i]) & (np.minimum(lengths[i + 1:], lengths[i]) >=
@@ -123,8 +123,10 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], components: np.ndarray, s
             near &= side[i + 1:] != side[i]
         found = np.flatnonzero(near) + i + 1
         if len(found):
-            likely = _estimate(sets[i][:size], lows[found], kept[found], size)
-            found = found[likely >= similarity - np.maximum(slack[found], slack[i])]
+            # Sketches of two small sets hold all their values, whose union may be larger than a sketch.
+            small = np.maximum(lengths[found], lengths[i]) <= size
+            likely = _estimate(sets[i][:size], lows[found], kept[found], np.where(small, 2 * size, size))
+            found = found[likely >= np.where(small, similarity, least) - 1e-9]
         if not len(found):
             continue
         joined = np.concatenate([sets[j] for j in found])

@@ -82,6 +82,16 @@ def test_near_duplicates_equal_brute_force(documents, empty, monkeypatch, block)
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize(("first", "second", "shared"), [(64, 64, 55), (64, 62, 54), (64, 63, 55), (60, 64, 54), (64, 85, 64), (64, 65, 56)])
+def test_small_sets_are_linked(first, second, shared):
+    """Sets about as large as a sketch, just similar enough."""
+    assert shared >= 0.75 * (first + second - shared)
+    for seed in range(300):
+        values = np.random.default_rng(seed).integers(0, 2**63, first + second - shared, np.uint64)
+        sets = [np.sort(values[:first]), np.sort(values[first - shared :])]
+        assert near_duplicates.link_sets(np.array([1, 2]), sets, np.array([1, 2])) == [(1, 2)]
+
+
 def test_repeated_lines(documents, empty):
     out = line_deduplication.drop_repeated_lines(documents)
     rows = {r.doc_id: r for r in out.collect()}
