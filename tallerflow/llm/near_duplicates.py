@@ -77,8 +77,10 @@ def _loose_groups(classes: DataFrame, size: int, similarity: float) -> DataFrame
     common = values.groupBy("value").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")) \
         .where("documents > 1")
     shared = values.join(common, "value")
-    need = F.when(F.col("n_shingles") <= size, F.ceil(F.col("n_shingles") * F.lit(similarity))) \
-        .otherwise(_least_overlap(size, similarity))
+    # Sets that are linked with small ones only have full sketches; a larger partner retains just some of the shared values.
+    overlap = F.ceil(F.col("n_shingles") * F.lit(similarity) - 1e-9)
+    need = F.when(F.col("n_shingles") < similarity * (size + 1) - 1e-9, overlap) \
+        .otherwise(F.least(overlap, F.lit(_least_overlap(size, similarity))))
     kept = F.least("n_shingles", F.lit(size))
     # Values that no other document retains come first in the order, so they use up places in the list.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "value"))

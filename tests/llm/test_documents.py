@@ -92,6 +92,17 @@ def test_small_sets_are_linked(first, second, shared):
         assert near_duplicates.link_sets(np.array([1, 2]), sets, np.array([1, 2])) == [(1, 2)]
 
 
+def test_shortened_copies_are_linked(spark):
+    """Each short text is the start of an earlier, longer one, and shares no word with the rest."""
+    rows = []
+    for pair in range(400):
+        words = [f"{pair}w{i}" for i in range(82 + pair % 8)]
+        short = max(-(-3 * (len(words) - 4) // 4) + 4, 66)
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:short]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_lines(documents, empty):
     out = line_deduplication.drop_repeated_lines(documents)
     rows = {r.doc_id: r for r in out.collect()}
