@@ -86,12 +86,20 @@ def _call_order(calls: DataFrame) -> DataFrame:
     return placed
 
 
+def _missing_uses(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` of calls that use a call which isn't there, with ``missing`` set."""
+    return calls.select("conv_id", "call_id", F.explode("uses").alias("used")) \
+        .join(calls.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_anti") \
+        .select("conv_id", "call_id", F.lit(True).alias("missing")).distinct()
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Link ``calls`` (``conv_id``, ``call_id``, ``name``, ``arguments``: JSON) and ``results`` (``conv_id``, ``call_id``, ``content``).
 
     Returns a row for each call: ``conv_id``, ``call_id``, ``level`` (order by it, then by ``call_id``; null for
     calls that use each other in a circle), ``error`` (null for a valid call with a result) and ``record`` (canonical
-    JSON of the call and its result).  A result without a call gives a row with the error ``no call``.  Of several
+    JSON of the call and its result).  A result without a call gives a row with the error ``no call``, and a call
+    that uses an absent one has the error ``uses a missing call``.  Of several
     calls or results with one identifier the smallest by content is taken.  Rows without a ``conv_id`` or
     ``call_id`` can't be linked and are left out.  Other columns are ignored.
     """
@@ -126,9 +134,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     parsed = materialize(one_call.mapInArrow(
         parse, "conv_id long, call_id string, name string, arguments string, uses array<string>, error string"), "calls")
     one_result = results.where(known).groupBy(*identified).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    linked = parsed.join(_call_order(parsed), keys, "left").join(one_result.hint("shuffle_hash"), keys, "full") \
+    linked = parsed.join(_call_order(parsed), keys, "left").join(_missing_uses(parsed), keys, "left").join(one_result.hint("shuffle_hash"), keys, "full") \
         .withColumn("error", F.when(F.col("arguments").isNull(), "no call")
-                    .otherwise(F.coalesce("error", F.when(F.col("level").isNull(), "used in a circle"),
+                    .otherwise(F.coalesce("error", F.when(F.col("missing"), "uses a missing call"), F.when(F.col("level").isNull(), "used in a circle"),
                                           F.when(F.col("answered").isNull(), "no result"))))
     return linked.select(*keys, "name", "arguments", "level", "error", "content") \
         .mapInArrow(write, "conv_id long, call_id string, level int, error string, record string")

@@ -60,14 +60,16 @@ def test_tool_calls(spark):
         return json.dumps({"z": "é", "n": {"$result": call}})
 
     calls = [(1, "a", "f", '{"n": 1}'), (1, "b", "f", uses("a")), (1, "c", "f", uses("b")), (1, "x", "f", uses("y")), (1, "y", "f", uses("x")),
-             (2, "a", "f", '{"n": "1"}'), (2, "b", "g", "{}"), (2, "c", "f", "{"), (2, "d", "f", None), (None, "a", "f", "{}")]
+             (2, "a", "f", '{"n": "1"}'), (2, "b", "g", "{}"), (2, "c", "f", "{"), (2, "d", "f", None), (2, "e", "f", uses("gone")),
+             (None, "a", "f", "{}")]
     results = [(1, "a", "r"), (1, "a", "s"), (1, "b", None), (3, "q", "lost")]
     out = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string"),
                                      spark.createDataFrame(results, "conv_id long, call_id string, content string"), schemas)
     rows = {(r.conv_id, r.call_id): r for r in out.collect()}
     assert [rows[1, c].level for c in "abcxy"] == [0, 1, 2, None, None]
     assert [rows[1, c].error for c in "abcxy"] == [None, None, "no result", "used in a circle", "used in a circle"]
-    assert [rows[2, c].error for c in "abcd"] == ["$.n: not of type integer", "unknown tool", "arguments are not JSON", "arguments are not JSON"]
+    assert [rows[2, c].error for c in "abcde"] == ["$.n: not of type integer", "unknown tool", "arguments are not JSON", "arguments are not JSON",
+                                                  "uses a missing call"]
     assert rows[3, "q"].error == "no call"
     assert rows[1, "a"].record == '{"call":{"arguments":{"n":1},"id":"a","name":"f"},"result":"r"}'
     assert '"z":"é"' in rows[1, "b"].record
