@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallerflow.session import materialize
@@ -93,6 +93,15 @@ def _missing_uses(calls: DataFrame) -> DataFrame:
         .select("conv_id", "call_id", F.lit(True).alias("missing")).distinct()
 
 
+def _with_problem(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``problem``: null for the first row of each identifier, else why the row can't be linked."""
+    rows = rows.withColumn("conv_id", F.col("conv_id").cast("long")).withColumn("call_id", F.col("call_id").cast("string"))
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    place = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy(*order))
+    return rows.where(known).withColumn("problem", F.when(place > 1, "repeated id")) \
+        .unionByName(rows.where(~known).withColumn("problem", F.lit("no id")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Link ``calls`` (``conv_id``, ``call_id``, ``name``, ``arguments``: JSON) and ``results`` (``conv_id``, ``call_id``, ``content``).
 
@@ -100,11 +109,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     calls that use each other in a circle), ``error`` (null for a valid call with a result) and ``record`` (canonical
     JSON of the call and its result).  A result without a call gives a row with the error ``no call``, and a call
     that uses an absent one has the error ``uses a missing call``.  Of several
-    calls or results with one identifier the smallest by content is taken.  Rows without a ``conv_id`` or
-    ``call_id`` can't be linked and are left out.  Other columns are ignored.
+    calls or results with one identifier the smallest by content is linked; each other one has a row of its own with
+    the error ``repeated id``, and so have rows without a ``conv_id`` or ``call_id``, with the error ``no id``.
+    Other columns are ignored.
     """
     schema = pa.schema([("conv_id", pa.int64()), ("call_id", pa.string()), ("name", pa.string()), ("arguments", pa.string()),
-                        ("uses", pa.list_(pa.string())), ("error", pa.string())])
+                        ("problem", pa.string()), ("uses", pa.list_(pa.string())), ("error", pa.string())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,15 +138,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                                                               ("error", pa.string()), ("record", pa.string())]))
 
     keys = ["conv_id", "call_id"]
-    known = "conv_id is not null and call_id is not null"
-    identified = [F.col("conv_id").cast("long"), F.col("call_id").cast("string")]
-    one_call = calls.where(known).groupBy(*identified).agg(F.min(F.struct("name", "arguments")).alias("c")).select(*keys, "c.*")
-    parsed = materialize(one_call.mapInArrow(
-        parse, "conv_id long, call_id string, name string, arguments string, uses array<string>, error string"), "calls")
-    one_result = results.where(known).groupBy(*identified).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    all_calls = materialize(_with_problem(calls.select(*keys, "name", "arguments"), F.col("name"), F.col("arguments")).mapInArrow(
+        parse, "conv_id long, call_id string, name string, arguments string, problem string, uses array<string>, error string"), "calls")
+    all_results = _with_problem(results.select(*keys, "content"), F.col("content").asc_nulls_last())
+    parsed = all_calls.where("problem is null").drop("problem")
+    one_result = all_results.where("problem is null").select(*keys, "content", F.lit(True).alias("answered"))
+    apart = all_calls.where("problem is not null").unionByName(all_results.where("problem is not null"), allowMissingColumns=True) \
+        .withColumn("error", F.col("problem")).withColumn("level", F.lit(None).cast("int"))
     linked = parsed.join(_call_order(parsed), keys, "left").join(_missing_uses(parsed), keys, "left").join(one_result.hint("shuffle_hash"), keys, "full") \
         .withColumn("error", F.when(F.col("arguments").isNull(), "no call")
                     .otherwise(F.coalesce("error", F.when(F.col("missing"), "uses a missing call"), F.when(F.col("level").isNull(), "used in a circle"),
                                           F.when(F.col("answered").isNull(), "no result"))))
-    return linked.select(*keys, "name", "arguments", "level", "error", "content") \
+    columns = [*keys, "name", "arguments", "level", "error", "content"]
+    return linked.select(*columns).unionByName(apart.select(*columns)) \
         .mapInArrow(write, "conv_id long, call_id string, level int, error string, record string")

@@ -52,6 +52,21 @@ def test_components_of_long_chains(spark):
     assert {r.node: r.component for r in out} == dict.fromkeys(range(101), 0) | dict.fromkeys((200, 201, 300), 200)
 
 
+def test_repeated_and_missing_ids_are_reported(spark):
+    # Made-up calls and results.
+    calls = [(1, "a", "f", "2"), (1, "a", "f", "1"), (1, "a", "f", "1"), (None, "a", "f", "3"), (1, None, "f", "{")]
+    results = [(1, "a", "s"), (1, "a", None), (1, "a", "r"), (None, None, "t")]
+    out = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string"),
+                                     spark.createDataFrame(results, "conv_id long, call_id string, content string"), {"f": {}})
+    found = []
+    for row in out.collect():
+        record = json.loads(row.record)
+        found.append((row.error, record["call"] and record["call"]["arguments"], record["result"]))
+    assert sorted(found, key=str) == sorted([
+        (None, 1, "r"), ("repeated id", 1, None), ("repeated id", 2, None), ("repeated id", None, "s"), ("repeated id", None, None),
+        ("no id", 3, None), ("no id", "{", None), ("no id", None, "t")], key=str)
+
+
 def test_tool_calls(spark):
     # Made-up calls; c uses b, which uses a, and x and y use each other.
     schemas = {"f": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}}}}
@@ -65,7 +80,7 @@ def test_tool_calls(spark):
     results = [(1, "a", "r"), (1, "a", "s"), (1, "b", None), (3, "q", "lost")]
     out = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string"),
                                      spark.createDataFrame(results, "conv_id long, call_id string, content string"), schemas)
-    rows = {(r.conv_id, r.call_id): r for r in out.collect()}
+    rows = {(r.conv_id, r.call_id): r for r in out.where("error is null or error <> 'repeated id'").collect()}
     assert [rows[1, c].level for c in "abcxy"] == [0, 1, 2, None, None]
     assert [rows[1, c].error for c in "abcxy"] == [None, None, "no result", "used in a circle", "used in a circle"]
     assert [rows[2, c].error for c in "abcde"] == ["$.n: not of type integer", "unknown tool", "arguments are not JSON", "arguments are not JSON",
