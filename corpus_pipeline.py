@@ -31,10 +31,24 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``key``: the ``doc_id`` if one row alone has it, else a number of the row's own above all ids."""
+    shared = docs.groupBy(F.col("doc_id").alias("shared_id")).agg(F.count("*").alias("rows")).where("rows > 1 or shared_id is null")
+    shared = materialize(shared, "shared_ids")
+    if shared.isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    above = F.monotonically_increasing_id() + F.lit((docs.agg(F.max("doc_id")).first()[0] or 0) + 1)
+    keyed = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left") \
+        .withColumn("key", F.when(F.col("rows").isNull(), F.col("doc_id")).otherwise(above))
+    # Stored, as the numbers may differ when they are made again.
+    return materialize(keyed.select(*docs.columns, "key"), "keyed_documents")
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, also among rows that have no ``doc_id`` or share one."""
+    keyed = _with_keys(docs)
+    copies = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

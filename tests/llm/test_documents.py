@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallerflow.llm import (
     elias_fano,
     line_deduplication,
@@ -103,6 +104,13 @@ def test_shortened_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_copies_without_own_ids_leave_the_corpus(spark):
+    texts = [" ".join(f"{t}{i}" for i in range(20)) for t in "abc"]
+    rows = [(1, texts[0]), (None, texts[0]), (2, texts[1]), (2, texts[1]), (2, texts[2]), (None, texts[2]), (None, ""), (3, "alone")]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in kept) == sorted([*texts, "", "alone"])
+
+
 def test_repeated_lines(documents, empty):
     out = line_deduplication.drop_repeated_lines(documents)
     rows = {r.doc_id: r for r in out.collect()}
