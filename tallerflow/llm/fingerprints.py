@@ -146,14 +146,9 @@ def with_fingerprints(table: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """Estimated generalised Jaccard similarity of two fingerprinted texts, from 0 to 1; null if one is null."""
-
-    @F.pandas_udf("double")
-    def share(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = pd.Series(np.nan, a.index)
-        both = a.notna() & b.notna()
-        # Four digits are four bytes, so a sample is one 32-bit number.
-        left, right = (np.frombuffer("".join(s[both]).encode(), np.uint32).reshape(-1, SAMPLES) for s in (a, b))
-        out[both] = (left == right).mean(axis=1)
-        return out.astype(object).where(both, None)
-
-    return share(first, second)
+    # Held in a list, so that both are decoded once for all samples.
+    both = F.array(F.struct(F.unhex(first).alias("a"), F.unhex(second).alias("b")))
+    places = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 1), F.lit(2))
+    equal = F.transform(both, lambda p: F.array_size(F.filter(places, lambda i: F.substring(p["a"], i, F.lit(2)) == F.substring(p["b"], i, F.lit(2)))))
+    known = (F.col(first) if isinstance(first, str) else first).isNotNull() & (F.col(second) if isinstance(second, str) else second).isNotNull()
+    return F.when(known, equal[0] / SAMPLES)
