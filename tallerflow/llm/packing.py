@@ -107,8 +107,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = END_
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = tokens.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.encode(batch["text"].to_pylist()), strict=True):
+                ids += end
                 total = len(ids) // 4
                 full = total // capacity * capacity
                 for start in range(0, full, capacity):

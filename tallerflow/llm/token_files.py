@@ -96,12 +96,12 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str | Non
             return pa.RecordBatch.from_pydict({"content": pa.array([pack_file(number, doc_ids, ids)], pa.binary())})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), tokens.encode(batch["text"].to_pylist()), strict=True):
                 if size >= file_ids:
                     yield close()
                     number, doc_ids, ids, size = number + 1, [], [], 0
                 doc_ids.append(doc_id)
-                ids.append(tokens.encode(text) + end)
+                ids.append(own + end)
                 size += len(ids[-1]) // 4
         if ids:
             yield close()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from collections.abc import Iterable, Iterator
 from operator import attrgetter
 
 from tokenizers import Tokenizer, pre_tokenizers
@@ -16,10 +17,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallerflow.llm.memory import Memory
 
 #: Words that a Python worker remembers at least.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 
-#: Letters that the tokenizer lower-cases one by one and never joins with what follows, then plain punctuation.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
+#: Letters that the tokenizer lower-cases one by one.
+_PLAIN = re.compile("[a-zÀ-ÖØ-Þß-öø-ÿ]+")
+#: Punctuation between a letter and white space, which the tokenizer never joins with the letter.
+_MARKS = re.compile(rb"([!-/:-@[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x98-\xb6\xb8-\xbf].))[!-/:-@[-`{-~]*)(?=[ \t-\r]|\Z)")
+#: Texts are encoded in runs of about so many bytes, and each distinct word of a run is looked up once.
+RUN_BYTES = 1 << 20
 
 _ID = attrgetter("id")
 
@@ -31,29 +36,38 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.words = Memory(self._word, REMEMBERED_WORDS)
-        self.letters = Memory(self._letters, REMEMBERED_WORDS // 2)
-        self.others = Memory(self._other, REMEMBERED_WORDS // 2)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_level = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if plain := _PLAIN.fullmatch(text):
-            ids = self.letters[plain[1].lower()]
-            return ids + self.others[plain[2]] if plain[2] else ids
-        return self._other(text)
-
-    def _letters(self, letters: str) -> bytes:
-        tokens = self.model.tokenize(letters if letters.isascii() else letters.translate(self.byte_level))
-        return struct.pack(f"<{len(tokens)}I", *map(_ID, tokens))
-
-    def _other(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if _PLAIN.fullmatch(text):
+            text = text if text.isascii() else text.lower().translate(self.byte_level)
+            ids = list(map(_ID, self.model.tokenize(text)))
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids of a text; null: none."""
-        return b"".join(map(self.words.__getitem__, text.encode().split())) if text else b""
+    def _run(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        ids = {word: self.words[word] for word in set().union(*texts)}
+        for words in texts:
+            yield b"".join(map(ids.__getitem__, words))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """All ids of each text; null: none."""
+        run: list[list[bytes]] = []
+        size = 0
+        for text in texts:
+            data = (text or "").encode()
+            # In small letters and without punctuation, most words are the same.  Special tokens count only as they are written.
+            if b"<|" not in data:
+                data = _MARKS.sub(rb" \1", data.lower())
+            run.append(data.split())
+            size += len(data)
+            if size >= RUN_BYTES:
+                yield from self._run(run)
+                run, size = [], 0
+        yield from self._run(run)
 
 
 @functools.cache

@@ -207,7 +207,8 @@ def test_statistics_and_rules(spark, documents, empty):
 
 
 PARTS = ["a", "The", "the", "  ", " ", "\n", "\t", ".", "!?", "é", "É", "İ", "̇", "́", "Σ", "日本", "😀", "▁", "<s>", "<|endoftext|>",
-         "'s", "don't", "1", "23", "\x00", "\xa0", "\x1c", "ing", " " * 17, "<0x41>"]
+         "'s", "don't", "1", "23", "\x00", "\xa0", "\x1c", "ing", " " * 17, "<0x41>",
+         "ÀB", "÷", "×.", "é?!", "…", "<|ENDOFTEXT|>", "'S", "--", "x)", "'"]
 
 
 def test_encoders_equal_their_libraries(tokenizer_path):
@@ -216,14 +217,24 @@ def test_encoders_equal_their_libraries(tokenizer_path):
     words, tokenizer = WordTokens(tokenizer_path), Tokenizer.from_file(tokenizer_path)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces, library = piece_tokens.PieceTokens(model), SentencePieceProcessor(model_file=model)
-    for _ in range(3000):
-        text = "".join(rng.choice(PARTS) for _ in range(rng.randint(0, 12)))
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 12))) for _ in range(5000)]
+    for text, encoded in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(encoded, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         ids = np.frombuffer(pieces.encode(text), "<u4")
         assert ids.tolist() == library.encode(text)
         assert pieces.decode(ids) == library.decode(ids.tolist())
 
 
+def test_long_words_are_not_remembered(tokenizer_path):
+    """Unspaced text is a single word, so memory would grow with the texts; these are made-up paragraphs."""
+    words, rng = WordTokens(tokenizer_path), random.Random(7)
+    texts = ["".join(rng.choice("天地玄黄宇宙洪荒日月") for _ in range(400)) for _ in range(50)]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert [np.frombuffer(i, "<u4").tolist() for i in words.encode([*texts, "a word"])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, "a word"]]
+    assert sorted(words.words) == [b"a", b"word"]
+
+
 @pytest.mark.parametrize("signs", ["0123456789", "天地玄黄宇宙洪荒日月", "กขคงจฉชซ", "1a天.ก"])
 def test_long_words_equal_the_library(signs):
     """Unspaced text is a single word, however long it is."""
