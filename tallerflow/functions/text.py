@@ -47,23 +47,26 @@ def _ascii_forms() -> dict[str, str]:
 
 
 @functools.cache
-def _ascii_tables() -> tuple[str, str, str, str]:
-    """SQL literals: characters with a one-character form, these forms in the same order, a pattern of the
-    characters with a longer form, and these with their forms as ``str_to_map`` text."""
+def _ascii_tables() -> tuple[str, str, str]:
+    """SQL literals: characters with a one-character form, these forms in the same order, and the characters with a
+    longer form, each with it, as ``str_to_map`` text."""
     forms = _ascii_forms()
     single = {c: form for c, form in forms.items() if len(form) == 1}
-    longer = {c: form for c, form in forms.items() if len(form) > 1}
-    return (lit_sql("".join(single)), lit_sql("".join(single.values())), lit_sql(f"[{''.join(longer)}]"),
-            lit_sql("\n".join(f"{c}\t{form}" for c, form in longer.items())))
+    longer = "\n".join(f"{c}\t{form}" for c, form in forms.items() if len(form) > 1)
+    return lit_sql("".join(single)), lit_sql("".join(single.values())), lit_sql(longer)
+
+
+_NON_ASCII = "'[^\\\\x00-\\\\x7F]'"
 
 
 def ascii_sql(x: str) -> str:
     """The ASCII characters of a string's NFKD (null -> empty string); ASCII text is returned as is."""
-    single, forms, longer, longer_forms = _ascii_tables()
-    spelled = (f"CASE WHEN {x} RLIKE {longer} THEN array_join(transform(split({x}, ''), c -> "
-               f"coalesce(try_element_at(str_to_map({longer_forms}, '\n', '\t'), c), c)), '') ELSE {x} END")
-    return (f"CASE WHEN {x} RLIKE '[^\\\\x00-\\\\x7F]' "
-            f"THEN regexp_replace(translate({spelled}, {single}, {forms}), '[^\\\\x00-\\\\x7F]', '') "
+    single, forms, longer = _ascii_tables()
+    # Few texts hold more than accents, and those few different characters.
+    left = "array_distinct(split(regexp_replace(t, '[\\\\x00-\\\\x7F]+', ''), ''))"
+    spelled = f"aggregate({left}, t, (s, c) -> replace(s, c, coalesce(try_element_at(str_to_map({longer}, '\n', '\t'), c), '')))"
+    return (f"CASE WHEN {x} RLIKE {_NON_ASCII} "
+            f"THEN transform(array(translate({x}, {single}, {forms})), t -> CASE WHEN t RLIKE {_NON_ASCII} THEN {spelled} ELSE t END)[0] "
             f"ELSE coalesce({x}, '') END")
 
 
