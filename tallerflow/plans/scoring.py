@@ -48,6 +48,21 @@ def best_threshold_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
                       "precision_at_best", "recall_at_best", "f1_at_05", "positives")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tenth of the score range: mean predicted and observed failure rate, and the run's mean difference.
+
+    A score on an edge belongs to the upper bin.  Scores outside [0, 1] are left out.
+    """
+    score = F.col("score")
+    place = sum((F.when(score >= edge / 10, 1).otherwise(0) for edge in range(1, 10)), F.lit(0))
+    usable = _scores(spark, data_dir).where(score.between(0, 1) & ~F.isnan(score))
+    bins = usable.groupBy("run_name", place.cast("int").alias("bin")).agg(
+        F.count("*").alias("rows"), F.avg("score").alias("mean_score"), F.avg((F.col("label") == 1).cast("double")).alias("observed_rate"))
+    run = Window.partitionBy("run_name")
+    error = F.sum(F.abs(F.col("mean_score") - F.col("observed_rate")) * F.col("rows")).over(run) / F.sum("rows").over(run)
+    return bins.withColumn("calibration_error", error)
+
+
 # DuckDB cross-check statements (tables registered as views under their names).
 _COUNTS = """
 SELECT run_name, t.threshold,
@@ -118,3 +133,12 @@ SELECT b.run_name, info.window_days, info.use_smote, b.threshold AS best_thresho
 FROM best b JOIN info ON b.run_name = info.run_name
 WHERE b.rk = 1
 """
+
+SCORE_CALIBRATION_SQL = """
+WITH b AS (
+  SELECT run_name, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda e: e <= score))::INTEGER AS bin,
+         count(*) AS rows, avg(score) AS mean_score, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+  FROM model_scores WHERE score BETWEEN 0 AND 1 AND NOT isnan(score) GROUP BY ALL)
+SELECT *, sum(abs(mean_score - observed_rate) * rows) OVER (PARTITION BY run_name) / sum(rows) OVER (PARTITION BY run_name) AS calibration_error
+FROM b
+"""
