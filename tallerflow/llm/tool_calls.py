@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 
 from tallerflow.session import materialize
 
-_TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "integer": int, "number": (int, float), "null": type(None)}
+_TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "integer": (int, float), "number": (int, float), "null": type(None)}
+
+
+def _storable(text: str) -> str:
+    """Half surrogate pairs, which JSON may hold but no table, as their escapes."""
+    return text.encode(errors="backslashreplace").decode()
 
 
 def canonical_json(value: Any) -> str:
-    """One spelling for equal values: sorted keys, no spaces, characters unescaped."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """One spelling for equal values: sorted keys, no spaces, characters unescaped.  NaN and infinity are a ValueError."""
+    return _storable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _is_of_type(value: Any, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _TYPES[kind])
 
 
 def references(value: Any) -> list[str]:
@@ -38,9 +51,10 @@ def schema_error(value: Any, schema: dict, at: str = "$") -> str | None:
     """The first departure from a JSON schema (type, enum, properties, required, additionalProperties, items)."""
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of_type(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the allowed values"
     if isinstance(value, dict):
@@ -111,6 +125,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     that uses an absent one has the error ``uses a missing call``.  Of several
     calls or results with one identifier the smallest by content is linked; each other one has a row of its own with
     the error ``repeated id``, and so have rows without a ``conv_id`` or ``call_id``, with the error ``no id``.
+    Arguments that are no JSON (NaN and infinity aren't) or nested too deeply are kept as text, with an error.
     Other columns are ignored.
     """
     schema = pa.schema([("conv_id", pa.int64()), ("call_id", pa.string()), ("name", pa.string()), ("arguments", pa.string()),
@@ -123,17 +138,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                 try:
                     value = json.loads(row["arguments"] or "")
                     error = schema_error(value, schemas[row["name"]]) if row["name"] in schemas else "unknown tool"
-                    row |= {"arguments": canonical_json(value), "uses": references(value), "error": error}
-                except ValueError:
-                    row |= {"arguments": canonical_json(row["arguments"]), "uses": [], "error": "arguments are not JSON"}
+                    row |= {"arguments": canonical_json(value), "uses": [_storable(r) for r in references(value)], "error": error and _storable(error)}
+                except (ValueError, RecursionError) as reason:
+                    error = "arguments are not JSON" if isinstance(reason, ValueError) else "arguments are nested too deeply"
+                    row |= {"arguments": canonical_json(row["arguments"]), "uses": [], "error": error}
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                call = {"id": row["call_id"], "name": row["name"], "arguments": json.loads(row["arguments"])} if row["arguments"] else None
-                rows.append(row | {"record": canonical_json({"call": call, "result": row["content"]})})
+                call_id, name, result = (canonical_json(row[c]) for c in ("call_id", "name", "content"))
+                call = f'{{"arguments":{row["arguments"]},"id":{call_id},"name":{name}}}' if row["arguments"] else "null"
+                rows.append(row | {"record": f'{{"call":{call},"result":{result}}}'})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("conv_id", pa.int64()), ("call_id", pa.string()), ("level", pa.int32()),
                                                               ("error", pa.string()), ("record", pa.string())]))
 

@@ -88,3 +88,19 @@ def test_tool_calls(spark):
     assert rows[3, "q"].error == "no call"
     assert rows[1, "a"].record == '{"call":{"arguments":{"n":1},"id":"a","name":"f"},"result":"r"}'
     assert '"z":"é"' in rows[1, "b"].record
+
+
+def test_odd_arguments_are_reported(spark):
+    """Made-up arguments that are hard to parse, check or store."""
+    schemas = {"f": {"properties": {"n": {"type": "integer"}, "t": {"type": ["string", "null"]}}}}
+    deep = '{"n":' * 100_000 + "1" + "}" * 100_000
+    cases = {'{"t": "\\ud800"}': None, '{"\\udc00": {"$result": "\\ud800"}}': "uses a missing call", deep: "arguments are nested too deeply",
+             '{"n": NaN}': "arguments are not JSON", '{"n": 1e999}': "arguments are not JSON", '{"n": 1.0}': None, '{"n": 1.5}': "$.n: not of type integer",
+             '{"n": true}': "$.n: not of type integer", '{"t": null}': None, '{"t": 1}': "$.t: not of type string or null"}
+    calls = [(1, str(i), "f", arguments) for i, arguments in enumerate(cases)]
+    out = tool_calls.link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string"),
+                                     spark.createDataFrame([(1, c[1], "r") for c in calls], "conv_id long, call_id string, content string"), schemas)
+    rows = {int(r.call_id): r for r in out.collect()}
+    assert [rows[i].error for i in range(len(cases))] == list(cases.values())
+    assert json.loads(rows[0].record)["call"]["arguments"] == {"t": "\ud800"}
+    assert json.loads(rows[2].record)["call"]["arguments"] == deep
