@@ -48,7 +48,7 @@ def pack_file(number: int, doc_ids: list[int | None], ids: list[bytes]) -> bytes
     least = known[0] if known else 0
     keys = np.array(known, np.int64).view(np.uint64) - np.array([least], np.int64).view(np.uint64)
     head = _HEAD.pack(b"TIDS", VERSION, width, number, len(doc_ids), len(doc_ids) - len(known), least, len(flat))
-    return head + flat.astype(f"<u{width}").tobytes() + elias_fano.encode(bounds) + elias_fano.encode(keys)
+    return b"".join((head, flat.astype(f"<u{width}"), elias_fano.encode(bounds), elias_fano.encode(keys)))
 
 
 class TokenFile:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallerflow.llm.memory import Memory
 
 #: Words that a Python worker remembers at least.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 #: Letters that the tokenizer lower-cases one by one.
 _PLAIN = re.compile("[a-zÀ-ÖØ-Þß-öø-ÿ]+")
