@@ -20,7 +20,7 @@ def kept_values_map(df: DataFrame, spec: dict[str, int], order_col: str,
 
     ``spec`` maps a column of ``df`` to k.  Values in ``excluded`` and nulls are
     never kept.  Equal counts are ordered by the smallest ``order_col`` among
-    the value's rows (its first appearance).
+    the value's rows (its first appearance), then by the value.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
                       for c in spec])
@@ -31,7 +31,7 @@ def kept_values_map(df: DataFrame, spec: dict[str, int], order_col: str,
                                                 F.min("pos").alias("first"))
     k_of_field = F.element_at(F.create_map(*[x for c, k in spec.items()
                                              for x in (F.lit(c), F.lit(k))]), F.col("field"))
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("first")))
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("first"), F.asc("value")))
     kept = (counts.withColumn("rank", rank).filter((F.col("rank") <= max(spec.values())) & (F.col("rank") <= k_of_field))
             .groupBy("field").agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("ranked"))
             .select("field", F.transform("ranked", lambda r: r["value"]).alias("values")))

@@ -10,7 +10,7 @@ from tallerflow.sources.tables import read_orders
 
 
 def order_union(spark: SparkSession, data_dir: str, empresa_id: str = DEFAULT_COMPANY) -> DataFrame:
-    """Non-deleted rows of both order tables with their stored position."""
+    """Non-deleted rows of both order tables with their place among all orders."""
     prev, corr = read_orders(spark, data_dir, with_order=True)
     return union_orders(prev, corr, empresa_id)
 

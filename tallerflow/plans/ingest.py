@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallerflow.plans import duckdb_sql as D
+from tallerflow.session import materialize
 from tallerflow.sources.dumps import INGEST_COLUMNS, classify_lines, quarantine, typed_orders
 from tallerflow.sources.tables import read_orders, read_table
 
@@ -50,7 +51,7 @@ def start_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order id of both tables.
 
     The preventive copy wins when an id is in both tables; differing copies
-    inside one table resolve to the smallest (plate, estado), nulls first, so
+    inside one table resolve to the smallest (plate, estado), nulls last, so
     the start state never depends on read order."""
     prev, corr = read_orders(spark, data_dir)
     rows = (prev.select("firebase_id", F.lit("preventivos").alias("source"), "placa_patente", "estado",
@@ -58,7 +59,7 @@ def start_state(spark: SparkSession, data_dir: str) -> DataFrame:
                 .unionByName(corr.select("firebase_id", F.lit("correctivos").alias("source"),
                                          "placa_patente", "estado", F.lit(1).alias("_rank"))))
     first = rows.groupBy("firebase_id").agg(F.min_by(F.struct("source", "placa_patente", "estado"),
-                                                     F.struct("_rank", "placa_patente", "estado")).alias("s"))
+                                                     F.struct("_rank", F.isnull("placa_patente"), "placa_patente", F.isnull("estado"), "estado")).alias("s"))
     return first.select("firebase_id", "s.*", F.lit(False).alias("deleted"))
 
 
@@ -82,6 +83,41 @@ def upsert_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_changes(start_state(spark, data_dir), order_changes(dump_lines(spark, data_dir)))
 
 
+def order_states(start: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every state of each order with the moments it held from and until.
+
+    ``valid_from`` is null for the start state and ``valid_to`` for the state that still holds.  Of several changes
+    received at one moment the last counts; changes that alter neither source, plate nor estado begin no new state.
+    """
+    state = F.when(~F.col("deleted"), F.struct("source", "placa_patente", "estado"))
+    changes = typed_orders(classify_lines(lines), fields={"placa_patente": "string", "estado": "int"},
+                           keep=("line_id", "received_at", "dump", "status"), statuses=("kept", "deleted"))
+    changes = changes.withColumns({"source": F.col("dump"), "deleted": F.col("status") == "deleted"})
+    # An absent state is a null struct, which max_by must not skip: it is wrapped.
+    last = changes.groupBy("firebase_id", "received_at").agg(F.max_by(F.struct(state.alias("state")), "line_id").alias("s"))
+    moments = last.select("firebase_id", F.col("received_at").alias("valid_from"), "s.state") \
+        .unionByName(start.select("firebase_id", F.lit(None).cast("timestamp").alias("valid_from"), state.alias("state")))
+    order = Window.partitionBy("firebase_id").orderBy(F.asc_nulls_first("valid_from"))
+    begun = moments.withColumn("before", F.lag("state").over(order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    ended = begun.withColumn("valid_to", F.lead("valid_from").over(order)).where(F.col("state").isNotNull())
+    return ended.select("firebase_id", "valid_from", "valid_to", "state.*")
+
+
+def order_state_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The history of all orders, written to ``path`` (or beside the intermediate tables) and read back."""
+    history = order_states(start_state(spark, data_dir), dump_lines(spark, data_dir))
+    if path is None:
+        return materialize(history, "order_history")
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def orders_as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """The order table as it was once all changes received up to and including ``moment`` were applied."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).drop("valid_from", "valid_to")
+
+
 def merge_newer(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge for a kept state that remembers its winning line: a change applies
     only when it is later (received_at, line_id) than the row's last line.
@@ -147,9 +183,9 @@ FROM ({TYPED_LINES_SQL}) t WHERE NOT deleted
 UPSERT_ORDER_CHANGES_SQL = f"""
 WITH start AS (
   SELECT firebase_id,
-         first(source ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS source,
-         first(placa_patente ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS placa_patente,
-         first(estado ORDER BY rnk, placa_patente NULLS FIRST, estado NULLS FIRST) AS estado
+         first(source ORDER BY rnk, placa_patente NULLS LAST, estado NULLS LAST) AS source,
+         first(placa_patente ORDER BY rnk, placa_patente NULLS LAST, estado NULLS LAST) AS placa_patente,
+         first(estado ORDER BY rnk, placa_patente NULLS LAST, estado NULLS LAST) AS estado
   FROM (SELECT firebase_id, 'preventivos' AS source, placa_patente, estado, 0 AS rnk FROM preventive_orders
         UNION ALL
         SELECT firebase_id, 'correctivos', placa_patente, estado, 1 FROM corrective_orders) s

@@ -38,12 +38,7 @@ def run_base_table(spark: SparkSession, data_dir: str, out_dir: str, empresa_id:
     base = base_orders(spark, data_dir, empresa_id).drop(ROW_ORDER)
     path = os.path.join(out_dir, "base")
     _write(base, path)
-    written = spark.read.parquet(path)
-    report = reports.quality_report(
-        written, len(written.columns),
-        ["fecha_evento", "ot_apertura_timestamp_dt", "ot_cierre_timestamp_dt", "fecha_creacion_timestamp_dt"],
-        [["firebase_id"], ["placa_patente", "fecha_evento"]],
-        ["causa_origen_grouped", "sistema_componente_grouped", "taller_planta_grouped", "pauta_modelo_grouped"])
+    report = reports.base_quality(spark.read.parquet(path))
     _write(report.coalesce(1), os.path.join(out_dir, "base_quality"))
 
 
@@ -76,13 +71,7 @@ def run_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     ft = feature_table(events).drop("_rn", "_us")
     path = os.path.join(out_dir, "features")
     _write(ft, path)
-    written = spark.read.parquet(path)
-    named = {"rows": F.count(F.lit(1)), "columns": F.lit(len(written.columns)),
-             "negative_dias_desde_correctivo_anterior": F.count_if(F.col("dias_desde_correctivo_anterior") < 0)}
-    for h in (7, 5, 3):
-        named[f"positives_correctivo_prox_{h}d"] = F.count_if(F.col(f"correctivo_prox_{h}d"))
-    report = reports._checks(written, named).unionByName(
-        reports._duplicates(written, [PLATE, EVENT_TIME], "duplicates_placa_patente_fecha_evento"))
+    report = reports.feature_quality(spark.read.parquet(path))
     _write(report.coalesce(1), os.path.join(out_dir, "features_quality"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallerflow.columns import EVENT_TIME, KIND, ORDER_ID, PLATE, PREVENTIVE
-from tallerflow.functions.numeric import MICROS_PER_DAY, MICROS_PER_HOUR, micros, seconds_to_timestamp, utc_date
+from tallerflow.functions.numeric import MICROS_PER_DAY, MICROS_PER_HOUR, is_finite, micros, seconds_to_timestamp, utc_date
 from tallerflow.operators.events import DAY, US, corrective_rows
 from tallerflow.operators.orders import executed_only
 from tallerflow.plans.common import base_orders, order_union
@@ -57,3 +57,28 @@ def preventive_visit_effect(spark: SparkSession, data_dir: str, days: int = 30)
     out = counted.where("failure = 0").groupBy(*plan).agg(
         F.count("*").alias("visits"), F.sum("before").alias("failures_before"), F.sum("after").alias("failures_after"))
     return out.withColumn("relative_change", F.try_divide(F.col("failures_after") - F.col("failures_before"), F.col("failures_before")))
+
+
+def next_preventive_due(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Kilometres and days until each bus's next preventive maintenance.
+
+    The last preventive order tells when the next is due; the pace is the least-squares slope of the odometer
+    readings of the ``days`` up to the latest.  Buses without a preventive order that names an interval are left out.
+    """
+    km, every = F.col("km_ejecucion"), F.col("frecuencia")
+    readings = executed_only(order_union(spark, data_dir)) \
+        .where(F.col(PLATE).isNotNull() & F.col(EVENT_TIME).isNotNull() & is_finite(km) & (km > 0)) \
+        .select(PLATE, KIND, micros(EVENT_TIME).alias(US), km.alias("km"), every.alias("every"))
+    service = F.when((F.col(KIND) == PREVENTIVE) & is_finite("every") & (F.col("every") > 0), F.struct(US, "km", "every"))
+    buses = readings.groupBy(PLATE).agg(F.max(service).alias("service"), F.max(F.struct(US, "km")).alias("latest")) \
+        .where(F.col("service").isNotNull())
+    # Counted from the latest reading, so that the sums stay small and exact.
+    age = (F.col(US) - F.col("latest")[US]) / MICROS_PER_DAY
+    recent = readings.select(PLATE, US, "km").distinct().join(buses, PLATE).where(age >= -days)
+    pace = recent.groupBy(PLATE).agg(F.regr_slope(F.col("km") - F.col("latest.km"), age).alias("km_per_day"))
+    due = F.col("service.km") + F.col("service.every")
+    out = buses.join(pace, PLATE).select(PLATE, F.timestamp_micros(F.col("service")[US]).alias("last_service"), due.alias("due_km"),
+                                         F.col("latest.km").alias("current_km"), (due - F.col("latest.km")).alias("km_left"), "km_per_day")
+    left = F.when(F.col("km_per_day") > 0, F.col("km_left") / F.col("km_per_day"))
+    return out.select(PLATE, "last_service", "due_km", "current_km", "km_left", (F.col("km_left") <= 0).alias("overdue"), "km_per_day",
+                      left.alias("days_left"))

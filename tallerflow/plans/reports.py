@@ -39,45 +39,34 @@ def written_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_orders(spark, data_dir).drop(ROW_ORDER)
 
 
-def quality_report(df: DataFrame, n_columns: int, timestamp_cols, duplicate_sets, unique_cols) -> DataFrame:
-    have = set(df.columns)
-    named = {"rows": F.count(F.lit(1)), "columns": F.lit(n_columns)}
-    for c in timestamp_cols:
-        if c in have:
-            named[f"missing_{c}"] = F.count_if(F.col(c).isNull())
-    for c in unique_cols:
-        if c in have:
-            named[f"unique_{c}"] = F.count_distinct(c)
-    base = _checks(df, named)
-    parts = [base] + [_duplicates(df, cols, "duplicates_" + "_".join(cols))
-                      for cols in duplicate_sets if set(cols) <= have]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def base_quality(base: DataFrame) -> DataFrame:
+    """Size, missing timestamps, duplicate keys and distinct categories of a written base table."""
+    times = [EVENT_TIME, *(f"{c}_timestamp_dt" for c in ("ot_apertura", "ot_cierre", "fecha_creacion", "fecha_proyectada"))]
+    categories = ["causa_origen", "sistema_componente", "taller_planta", "pauta_modelo", "pauta_programa"]
+    named = {"rows": F.count(F.lit(1)), "columns": F.lit(len(base.columns))}
+    named |= {f"missing_{c}": F.count_if(F.col(c).isNull()) for c in times}
+    named |= {f"unique_{c}_grouped": F.count_distinct(F.coalesce(f"{c}_grouped", F.lit("MISSING"))) for c in categories}
+    return _checks(base, named).unionByName(_duplicates(base, ["firebase_id"], "duplicates_firebase_id")) \
+        .unionByName(_duplicates(base, [PLATE, EVENT_TIME], "duplicates_placa_patente_fecha_evento"))
 
 
 def base_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, missing timestamps, duplicate keys and distinct categories of the base table."""
-    base = written_base_table(spark, data_dir)
-    return quality_report(
-        base, len(base.columns),
-        ["fecha_evento", "ot_apertura_timestamp_dt", "ot_cierre_timestamp_dt", "fecha_creacion_timestamp_dt"],
-        [["firebase_id"], ["placa_patente", "fecha_evento"]],
-        ["causa_origen_grouped", "sistema_componente_grouped", "taller_planta_grouped", "pauta_modelo_grouped"])
+    """Data quality of the base table."""
+    return base_quality(written_base_table(spark, data_dir))
 
 
-def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, duplicate bus-time keys, negative gaps and positives per horizon of the feature table."""
-    ft = full_feature_table(spark, data_dir)
-    n_columns = len(ft.columns)
-    named = {"rows": F.count(F.lit(1)), "columns": F.lit(n_columns),
+def feature_quality(ft: DataFrame) -> DataFrame:
+    """Size, duplicate bus-time keys, negative gaps and positives per horizon of a written feature table."""
+    named = {"rows": F.count(F.lit(1)), "columns": F.lit(len(ft.columns)),
              "negative_dias_desde_correctivo_anterior": F.count_if(F.col("dias_desde_correctivo_anterior") < 0)}
     for h in (7, 5, 3):
         named[f"positives_correctivo_prox_{h}d"] = F.count_if(F.col(f"correctivo_prox_{h}d"))
-    checks = _checks(ft, named)
-    dup = _duplicates(ft, [PLATE, EVENT_TIME], "duplicates_placa_patente_fecha_evento")
-    return checks.unionByName(dup)
+    return _checks(ft, named).unionByName(_duplicates(ft, [PLATE, EVENT_TIME], "duplicate_bus_timestamp"))
+
+
+def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality of the feature table."""
+    return feature_quality(full_feature_table(spark, data_dir))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

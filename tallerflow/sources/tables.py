@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART_STRUCT = ("struct<repuesto_codigo:string,repuesto_cantidad:string,"
@@ -81,7 +81,7 @@ SCHEMAS = {
     "model_scores": MODEL_SCORES_SCHEMA,
 }
 
-# Hidden column holding a row's stored position, used for first-appearance ties.
+# Hidden column that orders the rows of both tables, used for first-appearance ties.
 ROW_ORDER = "_row_order"
 
 
@@ -103,27 +103,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stored_order(source_rank: int) -> Column:
-    """Position of a row in stored order: (source rank, file, row in file).
-
-    Built from Parquet file metadata, so it is exact and needs no shuffle or
-    single-partition numbering; comparing these structs orders rows first by
-    source, then by file name, then by row index inside the file.
-    """
-    return F.struct(F.lit(source_rank).alias("source"),
-                    F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
-
-
 def read_orders(spark: SparkSession, data_dir: str, with_order: bool = False):
     """Return (preventive, corrective) order DataFrames.
 
     With ``with_order`` each gets a ``_row_order`` struct: preventive rows come
-    first, then corrective rows, each in stored order.
+    first, then corrective rows, each by order id, however they are stored.
     """
     prev = read_table(spark, data_dir, "preventive_orders")
     corr = read_table(spark, data_dir, "corrective_orders")
     if with_order:
-        prev = prev.withColumn(ROW_ORDER, stored_order(0))
-        corr = corr.withColumn(ROW_ORDER, stored_order(1))
+        prev = prev.withColumn(ROW_ORDER, F.struct(F.lit(0).alias("source"), "firebase_id"))
+        corr = corr.withColumn(ROW_ORDER, F.struct(F.lit(1).alias("source"), "firebase_id"))
     return prev, corr

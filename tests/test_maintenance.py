@@ -91,3 +91,30 @@ def test_refreshed_events_equal_a_rebuild(spark, data_root):
     assert set(changes) >= {"added", "changed", "unchanged"}
     assert changes["unchanged"] + changes["changed"] + changes["removed"] == before.count()
     assert report.where("change <> 'removed'").count() == after.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_next_maintenance_equals_plain_python(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    readings = defaultdict(set)
+    for r in base_orders(spark, data_dir).select("placa_patente", "tipo_revision", F.unix_micros("fecha_evento").alias("us"), "km_ejecucion", "frecuencia").collect():
+        if None not in (r.placa_patente, r.us, r.km_ejecucion) and 0 < r.km_ejecucion < float("inf"):
+            every = r.frecuencia if r.tipo_revision == "PREVENTIVO" and r.frecuencia and 0 < r.frecuencia < float("inf") else None
+            readings[r.placa_patente].add((r.us / 86400e6, r.km_ejecucion, every))
+    want = {}
+    for plate, rows in readings.items():
+        services = [r for r in rows if r[2]]
+        if services:
+            service, latest = max(services), max(r[:2] for r in rows)
+            points = {(t - latest[0], km - latest[1]) for t, km, _ in rows if t >= latest[0] - 365}
+            t0, km0 = (sum(p[i] for p in points) / len(points) for i in (0, 1))
+            spread = sum((t - t0) ** 2 for t, _ in points)
+            pace = sum((t - t0) * (km - km0) for t, km in points) / spread if spread else None
+            left = service[1] + service[2] - latest[1]
+            want[plate] = (latest[1], left, left <= 0, pace, left / pace if pace and pace > 0 else None)
+    found = {r.placa_patente: (r.current_km, r.km_left, r.overdue, r.km_per_day, r.days_left)
+             for r in maintenance.next_preventive_due(spark, data_dir).collect()}
+    assert found.keys() == want.keys() and want
+    for plate, row in want.items():
+        assert [v is None for v in found[plate]] == [v is None for v in row]
+        assert [v for v in found[plate] if v is not None] == pytest.approx([v for v in row if v is not None], rel=1e-6)
