@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallerflow.plans import ingest, jobs
-from tallerflow.plans.streams import STREAM_DAILY_EVENTS_SQL
+from tallerflow.plans.streams import STREAM_DAILY_EVENTS_SQL, STREAM_LATEST_ORDER_STATE_SQL
 from tallerflow.sources.dumps import classify_lines
 from tallerflow.streaming import dumps as stream
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
@@ -54,6 +54,26 @@ def test_daily_events_stream_restart(spark, data_root, tmp_path):
                      ["placa_patente", "fecha_evento", "orders", "lines"])
 
 
+def test_latest_state_is_folded_into_snapshots(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.01")
+    src, out = tmp_path / "src", tmp_path / "out"
+    spark.read.parquet(os.path.join(data, "order_dump_lines.parquet")).repartition(7) \
+        .write.parquet(str(src / "order_dump_lines.parquet"))
+    stream.run_latest_state(spark, str(src), str(out), max_files_per_trigger=1, snapshot_every=3)
+    assert {p.name for p in (out / "snapshots").iterdir()} == {"upto=2", "upto=5"}
+    columns = ["firebase_id", "dump", "placa_patente", "estado", "line_id"]
+
+    def check(read_folders):
+        latest = stream.read_latest(spark, str(out), ["firebase_id"])
+        assert {os.path.basename(os.path.dirname(f)) for f in latest.inputFiles()} == read_folders
+        assert_same_rows(spark_rows(latest.where("not deleted").select(columns)), duck_rows(duck(data), STREAM_LATEST_ORDER_STATE_SQL), columns)
+
+    check({"upto=5", "batch_id=6"})
+    # As a stop while the last snapshot was written would leave it.
+    (out / "snapshots" / "upto=5" / "_SUCCESS").unlink()
+    check({"upto=2", "batch_id=3", "batch_id=4", "batch_id=5", "batch_id=6"})
+
+
 def test_merged_state_survives_restart_and_incomplete_snapshots(spark, data_root, tmp_path):
     data = os.path.join(data_root, "sf0.01")
     table = str(tmp_path / "state")
