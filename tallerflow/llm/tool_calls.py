@@ -8,15 +8,20 @@ uses.  Arguments are checked against the tool's JSON schema.
 from __future__ import annotations
 
 import json
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import Any
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallerflow.session import materialize
 
+#: Calls and uses of one conversation that one task orders.
+CONVERSATION_IDS = 1_000_000
+
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "integer": (int, float), "number": (int, float), "null": type(None)}
 
 
@@ -74,12 +79,43 @@ def schema_error(value: Any, schema: dict, at: str = "$") -> str | None:
     return None
 
 
-def _call_order(calls: DataFrame) -> DataFrame:
+def _levels(group: pd.DataFrame) -> pd.DataFrame:
+    """The calls of one conversation with their ``level``, each placed when the last call that it uses is."""
+    known = set(group["call_id"])
+    waits = {call: known.intersection(uses) for call, uses in zip(group["call_id"], group["uses"])}
+    users = defaultdict(list)
+    for call, used in waits.items():
+        for other in used:
+            users[other].append(call)
+    open_uses = {call: len(used) for call, used in waits.items()}
+    level = {call: 0 for call, n in open_uses.items() if n == 0}
+    ready = deque(level)
+    while ready:
+        call = ready.popleft()
+        for user in users[call]:
+            open_uses[user] -= 1
+            if open_uses[user] == 0:  # calls leave the queue in order of level
+                level[user] = level[call] + 1
+                ready.append(user)
+    return pd.DataFrame({"conv_id": group["conv_id"].iloc[0], "call_id": list(level), "level": list(level.values())})
+
+
+def _call_order(calls: DataFrame, conversation_ids: int = CONVERSATION_IDS) -> DataFrame:
     """``conv_id``, ``call_id``, ``level``: 0 for calls that use no other call, else one more than the highest used.
 
-    Each pass places the calls whose used calls are all placed.  Calls in a circle, and those after them, get
-    no row.
+    A conversation's identifiers are ordered by one task; those with more than ``conversation_ids`` are spread and
+    ordered level by level, with the same result.  Calls in a circle, and those after them, get no row.
     """
+    calls = materialize(calls.select("conv_id", "call_id", "uses"), "call_ids")
+    large = calls.groupBy("conv_id").agg(F.sum(1 + F.size("uses")).alias("ids")).where(F.col("ids") > conversation_ids)
+    ordered = calls.join(large, "conv_id", "left_anti").groupBy("conv_id") \
+        .applyInPandas(_levels, "conv_id long, call_id string, level int")
+    spread = materialize(calls.join(large, "conv_id", "left_semi"), "call_ids")
+    return ordered if spread.isEmpty() else ordered.unionByName(_order_by_level(spread))
+
+
+def _order_by_level(calls: DataFrame) -> DataFrame:
+    """The same by passes over all calls: each places the calls whose used calls are all placed."""
     uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct("uses")).alias("used")) \
         .join(calls.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_semi")
     waiting = materialize(uses.groupBy("conv_id", "call_id").agg(F.collect_set("used").alias("used")), "call_uses")

@@ -104,3 +104,15 @@ def test_odd_arguments_are_reported(spark):
     assert [rows[i].error for i in range(len(cases))] == list(cases.values())
     assert json.loads(rows[0].record)["call"]["arguments"] == {"t": "\ud800"}
     assert json.loads(rows[2].record)["call"]["arguments"] == deep
+
+
+def test_long_chains_are_ordered_alike(spark):
+    # Made-up uses: a chain of 500 calls, and a graph with a circle and calls after it.
+    rows = [(1, f"c{i}", [f"c{i - 1}"] if i else []) for i in range(500)]
+    rows += [(2, "a", []), (2, "b", ["a", "a", "gone"]), (2, "c", ["b", "a"]), (2, "x", ["y"]), (2, "y", ["x"]), (2, "z", ["y", "a"]), (2, "s", ["s"])]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, uses array<string>")
+    found = {(r.conv_id, r.call_id): r.level for r in tool_calls._call_order(calls).collect()}
+    small = {(2, "a"): 0, (2, "b"): 1, (2, "c"): 2}
+    assert found == {(1, f"c{i}"): i for i in range(500)} | small
+    spread = tool_calls._call_order(calls.where("conv_id = 2"), conversation_ids=1)
+    assert {(r.conv_id, r.call_id): r.level for r in spread.collect()} == small
