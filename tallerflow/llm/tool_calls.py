@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -79,10 +81,9 @@ def schema_error(value: Any, schema: dict, at: str = "$") -> str | None:
     return None
 
 
-def _levels(group: pd.DataFrame) -> pd.DataFrame:
-    """The calls of one conversation with their ``level``, each placed when the last call that it uses is."""
-    known = set(group["call_id"])
-    waits = {call: known.intersection(uses) for call, uses in zip(group["call_id"], group["uses"])}
+def _levels(calls: dict[str, list[str]]) -> dict[str, int]:
+    """The level of each call of one conversation, placed when the last call that it uses is."""
+    waits = {call: calls.keys() & set(uses) for call, uses in calls.items()}
     users = defaultdict(list)
     for call, used in waits.items():
         for other in used:
@@ -97,7 +98,20 @@ def _levels(group: pd.DataFrame) -> pd.DataFrame:
             if open_uses[user] == 0:  # calls leave the queue in order of level
                 level[user] = level[call] + 1
                 ready.append(user)
-    return pd.DataFrame({"conv_id": group["conv_id"].iloc[0], "call_id": list(level), "level": list(level.values())})
+    return level
+
+
+def _conversation_levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Levels for rows sorted by conversation, one conversation in memory at a time."""
+    rows = (row for batch in batches for row in zip(batch["conv_id"], batch["call_id"], batch["uses"]))
+    found = []
+    for conv_id, calls in groupby(rows, key=itemgetter(0)):
+        found += [(conv_id, *placed) for placed in _levels({call: uses for _, call, uses in calls}).items()]
+        if len(found) >= 10_000:
+            yield pd.DataFrame(found, columns=["conv_id", "call_id", "level"])
+            found = []
+    if found:
+        yield pd.DataFrame(found, columns=["conv_id", "call_id", "level"])
 
 
 def _call_order(calls: DataFrame, conversation_ids: int = CONVERSATION_IDS) -> DataFrame:
@@ -108,8 +122,8 @@ def _call_order(calls: DataFrame, conversation_ids: int = CONVERSATION_IDS) -> D
     """
     calls = materialize(calls.select("conv_id", "call_id", "uses"), "call_ids")
     large = calls.groupBy("conv_id").agg(F.sum(1 + F.size("uses")).alias("ids")).where(F.col("ids") > conversation_ids)
-    ordered = calls.join(large, "conv_id", "left_anti").groupBy("conv_id") \
-        .applyInPandas(_levels, "conv_id long, call_id string, level int")
+    ordered = calls.join(large, "conv_id", "left_anti").repartition("conv_id").sortWithinPartitions("conv_id") \
+        .mapInPandas(_conversation_levels, "conv_id long, call_id string, level int")
     spread = materialize(calls.join(large, "conv_id", "left_semi"), "call_ids")
     return ordered if spread.isEmpty() else ordered.unionByName(_order_by_level(spread))
 
