Store only the event columns that cause_window_counts reads

Symptom: cause_window_counts took 598 CPU seconds per GB of orders, though it reads four event columns.
Evidence: forming and storing the events took most of it. Every event column was written to the checkpoint, so part lists, texts and keywords were parsed, shuffled and sorted for nothing.
Fix: select the needed columns before the events are stored, so that column pruning reaches the scan of the orders.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1085 -> 425 s, shuffle 1.74 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 4366 -> 1091 s, shuffle 10.57 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.89 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1023 -> 419 s, shuffle 1.49 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -12,7 +12,7 @@ from tallerflow.operators.features import (SYSTEM_DIMENSIONS, add_streak, calend
                                            category_rank_counts, cause_features, feature_table,
                                            history_features, inventory_features, keyword_features,
                                            target_features, with_profiles, with_top)
-from tallerflow.operators.windows import (days_since_flag, positive_streak, rolling_distinct,
+from tallerflow.operators.windows import (US, days_since_flag, positive_streak, rolling_distinct,
                                           rolling_sum, same_value_gap, with_position)
 from tallerflow.plans import duckdb_sql as D
 from tallerflow.plans.events import events
@@ -31,15 +31,20 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def positioned_events(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+def positioned_events(spark: SparkSession, data_dir: str, materialize: bool = False,
+                      columns: list[str] | None = None) -> DataFrame:
     """Events with their position per plate.
 
     With ``materialize`` the event table is checkpointed first (into the
     session's shared checkpoint folder): jobs that consult the events several
     times - top-k lists, variety checks, then the windows - read it once
-    instead of recomputing it from the raw orders for every use.
+    instead of recomputing it from the raw orders for every use.  All that is
+    written is also computed, so such jobs name the ``columns`` they read
+    besides plate and time.
     """
     ev = events(spark, data_dir)
+    if columns is not None:
+        ev = ev.select(*KEY, US, *columns)
     if materialize:
         ev = materialize_table(ev.drop("fecha_dia"), "events")
     return with_position(ev)
@@ -108,7 +113,8 @@ def same_cause_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_window_counts(spark: SparkSession, data_dir: str, windows=(7, 5, 3), top_k: int = 5) -> DataFrame:
     """Per event, top cause and window: recent events of the bus with that cause."""
     cause = "causa_origen_grouped"
-    ev = with_top(positioned_events(spark, data_dir, materialize=True), cause, "_top", top_k)
+    ev = positioned_events(spark, data_dir, materialize=True, columns=[cause])
+    ev = with_top(ev, cause, "_top", top_k)
     counts = category_rank_counts(cause, F.col("_top"), top_k, windows)
     ev = ev.withColumns({f"_c_{i}_{n}": c for (i, n), c in counts.items()})
     items = [F.struct(F.try_element_at(F.col("_top"), F.lit(i)).alias("causa"), F.lit(i).alias("rank"),
