Store only the event columns that system_features reads

Symptom: system_features took 1120 CPU seconds per GB of orders, most of it before the first rolling count.
Evidence: its slowest stage formed all event columns for the checkpoint, part lists, texts and keywords included, though the job reads only system, workshop and unit.
Fix: name these three columns when the events are stored; the others are pruned back to the scan of the orders.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1332 -> 950 s, shuffle 1.77 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 6205 -> 3883 s, shuffle 10.77 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.96 GB, longest task 165 -> 214 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1478 -> 864 s, shuffle 1.52 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.32 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -134,7 +134,7 @@ def cause_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_features_query(spark: SparkSession, data_dir: str, windows=(7, 30), top_k: int = 5) -> DataFrame:
     """Per event, dimension, top value and window: rolling counts; plus workshop gap and streak."""
-    ev = positioned_events(spark, data_dir, materialize=True)
+    ev = positioned_events(spark, data_dir, materialize=True, columns=list(SYSTEM_DIMENSIONS.values()))
     ev = ev.withColumn("dias_desde_ultimo_mismo_taller", same_value_gap("taller_planta_grouped"))
     ev = add_streak(ev, "taller_planta_grouped", "racha_mismo_taller")
     ev = with_profiles(ev, list(SYSTEM_DIMENSIONS.values()), top_k)

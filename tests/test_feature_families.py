@@ -11,6 +11,7 @@ from tallerflow.plans import features
 from tallerflow.sources.tables import SCHEMAS
 
 DAY = 86_400
+UNITS = [None, "north"]
 CATEGORIES = {"causa_origen": 5, "sistema_componente": 5, "taller_planta": 8}
 
 
@@ -34,7 +35,7 @@ def orders() -> list[dict]:
     texts = [None, " ", "a", "A ", "b", "c", "d", "e", "f", "g", "h", "i", "j", "k"]
     rows = [{"firebase_id": f"id{i:03}", "placa_patente": rng.choice(["P1", "P2", "P3", None]), "estado": rng.choice([1, 1, 1, 1, 2, 3, None]),
              "ot_apertura_timestamp": rng.choice([None, *[1.7e9 + rng.randrange(90 * DAY)] * 9]),
-             "unidad_negocio": rng.choice([None, "north"])} | {c: rng.choice(texts) for c in CATEGORIES} for i in range(300)]
+             "unidad_negocio": rng.choice(UNITS)} | {c: rng.choice(texts) for c in CATEGORIES} for i in range(300)]
     return rows + rows[::10]
 
 
@@ -56,7 +57,7 @@ def expected_events(orders) -> list[dict]:
                     key=lambda r: (r["placa_patente"], r["ot_apertura_timestamp"], r["firebase_id"])):
         grouped = {c: v if (v := norm(r[c])) in [*kept[c], "MISSING"] else "OTHER" for c in CATEGORIES}
         first.setdefault((r["placa_patente"], r["ot_apertura_timestamp"] // DAY),
-                         {"plate": r["placa_patente"], "t": r["ot_apertura_timestamp"]} | grouped)
+                         {"plate": r["placa_patente"], "t": r["ot_apertura_timestamp"], "unidad_negocio": norm(r["unidad_negocio"])} | grouped)
     return list(first.values())
 
 
@@ -68,6 +69,14 @@ def recent(events: list[dict], e: dict, column: str, value: str, days: int) -> i
     return sum(x["plate"] == e["plate"] and e["t"] - days * DAY < x["t"] <= e["t"] and x[column] == value for x in events)
 
 
+def gap_and_streak(events: list[dict], e: dict, column: str) -> tuple[float | None, int]:
+    """Days since the plate's previous event with the same value, and how many events in a row have it."""
+    past = [x for x in events if x["plate"] == e["plate"] and x["t"] < e["t"]]
+    same = [x["t"] for x in past if x[column] == e[column]]
+    streak = next((i for i, x in enumerate(reversed(past), 1) if x[column] != e[column]), len(past) + 1)
+    return (e["t"] - max(same)) / DAY if same else None, streak
+
+
 def stored_columns(spark, df) -> set[str]:
     """Columns of the stored event table that ``df`` reads."""
     return set(spark.read.parquet(*df.inputFiles()).columns)
@@ -79,3 +88,17 @@ def test_cause_window_counts(spark, order_dir, expected_events):
                   for e in expected_events for rank, cause in enumerate(top_values(expected_events, "causa_origen"), 1) for n in (7, 5, 3))
     assert sorted((r[0], r[1].timestamp(), *r[2:]) for r in found.collect()) == want
     assert stored_columns(spark, found) == {"placa_patente", "fecha_evento", "_us", "causa_origen_grouped"}
+
+
+def test_system_features(spark, order_dir, expected_events):
+    found = features.system_features_query(spark, order_dir)
+    want = sorted((e["plate"], e["t"], name, value, n, recent(expected_events, e, column, value, n),
+                   *gap_and_streak(expected_events, e, "taller_planta"))
+                  for e in expected_events for n in (7, 30)
+                  for name, column in (("sistema", "sistema_componente"), ("taller", "taller_planta"), ("unidad", "unidad_negocio"))
+                  for value in top_values(expected_events, column))
+    rows = sorted((r[0], r[1].timestamp(), *r[2:]) for r in found.collect())
+    assert [r[:6] + r[7:] for r in rows] == [r[:6] + r[7:] for r in want]
+    assert [r[6] for r in rows] == [pytest.approx(r[6]) for r in want]
+    assert stored_columns(spark, found) == {"placa_patente", "fecha_evento", "_us", "sistema_componente_grouped",
+                                            "taller_planta_grouped", "unidad_negocio_norm"}
