Store only the cause of each event for cause_features

Symptom: cause_features took 688 CPU seconds per GB of orders, though it reads one category of each event.
Evidence: forming all event columns for the checkpoint and shuffling them cost more than half of the CPU time and 174 of 179 MB shuffled.
Fix: name the cause when the events are stored; positioned_events now always takes the columns to store.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1188 -> 394 s, shuffle 1.74 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 5058 -> 1223 s, shuffle 10.55 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.89 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1332 -> 394 s, shuffle 1.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -31,22 +31,19 @@ FEATURE_TABLE_COLUMNS = [
 ]
 
 
-def positioned_events(spark: SparkSession, data_dir: str, materialize: bool = False,
-                      columns: list[str] | None = None) -> DataFrame:
+def positioned_events(spark: SparkSession, data_dir: str, stored: list[str] | None = None) -> DataFrame:
     """Events with their position per plate.
 
-    With ``materialize`` the event table is checkpointed first (into the
-    session's shared checkpoint folder): jobs that consult the events several
-    times - top-k lists, variety checks, then the windows - read it once
-    instead of recomputing it from the raw orders for every use.  All that is
-    written is also computed, so such jobs name the ``columns`` they read
-    besides plate and time.
+    With ``stored`` the event table is checkpointed first (into the session's
+    shared checkpoint folder): jobs that consult the events several times -
+    top-k lists, variety checks, then the windows - read it once instead of
+    recomputing it from the raw orders for every use.  All that is written is
+    also computed, so ``stored`` names the columns the job reads besides plate
+    and time.
     """
     ev = events(spark, data_dir)
-    if columns is not None:
-        ev = ev.select(*KEY, US, *columns)
-    if materialize:
-        ev = materialize_table(ev.drop("fecha_dia"), "events")
+    if stored is not None:
+        ev = materialize_table(ev.select(*KEY, US, *stored), "events")
     return with_position(ev)
 
 
@@ -113,7 +110,7 @@ def same_cause_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_window_counts(spark: SparkSession, data_dir: str, windows=(7, 5, 3), top_k: int = 5) -> DataFrame:
     """Per event, top cause and window: recent events of the bus with that cause."""
     cause = "causa_origen_grouped"
-    ev = positioned_events(spark, data_dir, materialize=True, columns=[cause])
+    ev = positioned_events(spark, data_dir, stored=[cause])
     ev = with_top(ev, cause, "_top", top_k)
     counts = category_rank_counts(cause, F.col("_top"), top_k, windows)
     ev = ev.withColumns({f"_c_{i}_{n}": c for (i, n), c in counts.items()})
@@ -126,7 +123,8 @@ def cause_window_counts(spark: SparkSession, data_dir: str, windows=(7, 5, 3), t
 
 def cause_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cause feature family per event over the grouped cause."""
-    out = cause_features(positioned_events(spark, data_dir, materialize=True))
+    cause = "causa_origen_grouped"
+    out = cause_features(positioned_events(spark, data_dir, stored=[cause]), cause)
     counts = [f"count_causa_{i}_ult_{n}d" for n in (7, 5, 3) for i in range(1, 6)]
     return out.select(*KEY, "dias_desde_ultima_misma_causa", "racha_misma_causa",
                       "num_causas_distintas_ult_30d", *counts)
@@ -134,7 +132,7 @@ def cause_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_features_query(spark: SparkSession, data_dir: str, windows=(7, 30), top_k: int = 5) -> DataFrame:
     """Per event, dimension, top value and window: rolling counts; plus workshop gap and streak."""
-    ev = positioned_events(spark, data_dir, materialize=True, columns=list(SYSTEM_DIMENSIONS.values()))
+    ev = positioned_events(spark, data_dir, stored=list(SYSTEM_DIMENSIONS.values()))
     ev = ev.withColumn("dias_desde_ultimo_mismo_taller", same_value_gap("taller_planta_grouped"))
     ev = add_streak(ev, "taller_planta_grouped", "racha_mismo_taller")
     ev = with_profiles(ev, list(SYSTEM_DIMENSIONS.values()), top_k)

@@ -102,3 +102,16 @@ def test_system_features(spark, order_dir, expected_events):
     assert [r[6] for r in rows] == [pytest.approx(r[6]) for r in want]
     assert stored_columns(spark, found) == {"placa_patente", "fecha_evento", "_us", "sistema_componente_grouped",
                                             "taller_planta_grouped", "unidad_negocio_norm"}
+
+
+def test_cause_features(spark, order_dir, expected_events):
+    found = features.cause_features_query(spark, order_dir)
+    tops = top_values(expected_events, "causa_origen")
+    rows = {(r[0], r[1].timestamp()): r[2:] for r in found.collect()}
+    assert len(rows) == len(expected_events)
+    for e in expected_events:
+        gap, streak = gap_and_streak(expected_events, e, "causa_origen")
+        causes = {x["causa_origen"] for x in expected_events if x["plate"] == e["plate"] and e["t"] - 30 * DAY <= x["t"] <= e["t"]}
+        counts = [recent(expected_events, e, "causa_origen", cause, n) for n in (7, 5, 3) for cause in tops]
+        assert rows[e["plate"], e["t"]] == (pytest.approx(gap), streak, len(causes), *counts)
+    assert stored_columns(spark, found) == {"placa_patente", "fecha_evento", "_us", "causa_origen_grouped"}
