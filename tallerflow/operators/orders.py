Normalise each distinct category text once when ranking categories

Symptom: with little else left to do, ranking the categories was the largest part of cause_features, and every job over grouped categories runs it.
Evidence: that stage took 17 of 24 s of JVM CPU; it normalised seven text fields and the plan text of every order, then sorted nine values per order.
Fix: count the distinct texts first, one grouping set per field, and normalise and rank only those; all fields are still ranked.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1188 -> 394 s, shuffle 1.74 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 5058 -> 1223 s, shuffle 10.55 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.89 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1332 -> 394 s, shuffle 1.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -102,13 +102,25 @@ def add_plan_norms(df: DataFrame) -> DataFrame:
                .drop("_plan_src", "_plan_norm"))
 
 
+def category_texts(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Each distinct text of the category fields with its rows (``_rows``) and first ``_row_order``.
+
+    The plan texts stay together, as the plan family and stage come from both.
+    A row of one field's text has null in the other fields.
+    """
+    plans = [c for c in ("pauta_ejecutada", "pauta_proyectada") if c in df.columns]
+    sets = [[c] for c in fields if c not in plans] + [plans]
+    return (df.groupingSets(sets, *[c for texts in sets for c in texts])
+              .agg(F.count(F.lit(1)).alias("_rows"), F.min(ROW_ORDER).alias(ROW_ORDER)))
+
+
 def add_categories(df: DataFrame, ranking_rows: DataFrame | None = None,
                    top_k: dict[str, int] | None = None) -> DataFrame:
     """<c>_norm and <c>_grouped for the category fields and the plan family/stage.
 
     The kept values are the k most frequent non-MISSING normalised values over
     ``ranking_rows`` (default: ``df`` itself), ties by first appearance in the
-    ``_row_order`` column.
+    ``_row_order`` column.  The ranking normalises each distinct text once.
     """
     top_k = dict(CATEGORY_TOP_K if top_k is None else top_k)
     fields = {c: k for c, k in top_k.items() if c in df.columns}
@@ -118,12 +130,12 @@ def add_categories(df: DataFrame, ranking_rows: DataFrame | None = None,
         return add_plan_norms(frame)
 
     out = normalise(df)
-    rank_src = out if ranking_rows is None else normalise(ranking_rows)
+    rank_src = normalise(category_texts(df if ranking_rows is None else ranking_rows, list(fields)))
     spec = {f"{c}_norm": k for c, k in fields.items()}
     spec["pauta_modelo_norm"] = PLAN_TOP_K
     spec["pauta_programa_norm"] = PLAN_TOP_K
     # Bind the subquery once; every grouped column reads its own entry.
-    out = out.withColumn("_kept", kept_values_map(rank_src, spec, ROW_ORDER))
+    out = out.withColumn("_kept", kept_values_map(rank_src, spec, ROW_ORDER, rows="_rows"))
     kept = F.col("_kept")
     grouped = {f"{c}_grouped": group_rare(F.col(f"{c}_norm"), kept[f"{c}_norm"]) for c in fields}
     grouped["pauta_modelo_grouped"] = group_rare(F.col("pauta_modelo_norm"), kept["pauta_modelo_norm"])

@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 
 def kept_values_map(df: DataFrame, spec: dict[str, int], order_col: str,
-                    excluded: tuple[str, ...] = ("MISSING",)) -> Column:
+                    excluded: tuple[str, ...] = ("MISSING",), rows: str | None = None) -> Column:
     """Scalar-subquery column: field -> its k most frequent values.
 
     ``spec`` maps a column of ``df`` to k.  Values in ``excluded`` and nulls are
     never kept.  Equal counts are ordered by the smallest ``order_col`` among
-    the value's rows (its first appearance), then by the value.
+    the value's rows (its first appearance), then by the value.  ``rows`` names
+    a column that tells how many rows each row of ``df`` stands for.
     """
+    weight = F.lit(1) if rows is None else F.col(rows)
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
                       for c in spec])
-    long = (df.select(F.col(order_col).alias("pos"), F.explode(pairs).alias("kv"))
-              .select("kv.field", "kv.value", "pos")
+    long = (df.select(F.col(order_col).alias("pos"), weight.alias("weight"), F.explode(pairs).alias("kv"))
+              .select("kv.field", "kv.value", "pos", "weight")
               .filter(F.col("value").isNotNull() & ~F.col("value").isin(*excluded)))
-    counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"),
+    counts = long.groupBy("field", "value").agg(F.sum("weight").alias("n"),
                                                 F.min("pos").alias("first"))
     k_of_field = F.element_at(F.create_map(*[x for c, k in spec.items()
                                              for x in (F.lit(c), F.lit(k))]), F.col("field"))
