Let all windows of cause_features but one share a sort

Symptom: once fewer columns were stored, the largest task of cause_features held 96 MB, against 67 MB before.
Evidence: the window stage sorted each bus's events by time, then by cause for the same-cause gap, then by time again, and a task keeps the memory of each sort.
Fix: compute the gap last, so one sort by time serves all other windows; the columns keep their order.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1188 -> 394 s, shuffle 1.74 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 5058 -> 1223 s, shuffle 10.55 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.89 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1332 -> 394 s, shuffle 1.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -109,13 +109,14 @@ def cause_features(ev: DataFrame, cause: str = "causa_origen_grouped", windows=R
     """Same-cause gap, cause streak, cause diversity and top-cause rolling counts."""
     out = with_top(ev, cause, "_top_causa", top_k)
     top = F.col("_top_causa")
-    out = out.withColumn("dias_desde_ultima_misma_causa", same_value_gap(cause))
     out = add_streak(out, cause, "racha_misma_causa")
     out = out.withColumn(f"num_causas_distintas_ult_{diversity_days}d",
                          rolling_distinct(cause, diversity_days))
     counts = category_rank_counts(cause, top, top_k, windows)
-    out = out.withColumns({f"count_causa_{i}_ult_{n}d": c for (i, n), c in counts.items()})
-    return out.drop("_top_causa")
+    out = out.withColumns({f"count_causa_{i}_ult_{n}d": c for (i, n), c in counts.items()}).drop("_top_causa")
+    # The gap sorts each plate's events by cause: last, so that the windows above share one sort by time.
+    gap = "dias_desde_ultima_misma_causa"
+    return out.withColumn(gap, same_value_gap(cause)).select(*dict.fromkeys([*ev.columns, gap, *out.columns]))
 
 
 SYSTEM_DIMENSIONS = {

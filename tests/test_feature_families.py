@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from tallerflow.operators.features import cause_features
 from tallerflow.plans import features
 from tallerflow.sources.tables import SCHEMAS
 
@@ -115,3 +117,11 @@ def test_cause_features(spark, order_dir, expected_events):
         counts = [recent(expected_events, e, "causa_origen", cause, n) for n in (7, 5, 3) for cause in tops]
         assert rows[e["plate"], e["t"]] == (pytest.approx(gap), streak, len(causes), *counts)
     assert stored_columns(spark, found) == {"placa_patente", "fecha_evento", "_us", "causa_origen_grouped"}
+
+
+def test_cause_windows_share_one_sort_by_time(spark):
+    events = spark.createDataFrame([], "placa_patente string, _us long, _rn int, causa_origen_grouped string")
+    found = cause_features(events)
+    assert found.columns[4:7] == ["dias_desde_ultima_misma_causa", "racha_misma_causa", "num_causas_distintas_ult_30d"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[placa_patente#\d+ ASC NULLS FIRST, _us", plan)) == 1
